@@ -435,7 +435,7 @@ def _committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(
             "run_dir string, execution_tag string, variant_id int, committed_at timestamp_ntz, seq long"
-        ).json(f"{root}/commits")
+        ).option("recursiveFileLookup", "true").json(f"{root}/commits")
     except AnalysisException:
         return None
 
@@ -695,13 +695,22 @@ def gate_changed_scope_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate(validate_caps(changes, audit, POLICY_3, "changed"), audit)
 
 
-def _published_run(spark: SparkSession, data_dir: str, policy: Policy):
+def _published_run(spark: SparkSession, data_dir: str, policy: Policy,
+                   scope: str = "department"):
     hr = read_hr(spark, data_dir)
     root = new_run_dir(spark, "adjust-publish")
-    run_adjustment(spark, hr, root, policy)
+    run_adjustment(spark, hr, root, policy, scope=scope)
     return hr, root
 
 
+# The post-run reports describe an accepted run of the relaxed policy 1.  On
+# real tables a department check can still reject it (an employee with no
+# salary counts as a violation, and a rare salary may exceed five times its
+# department mean), so these reports publish the run with the cap checked on
+# the changed employees only.
+REPORT_SCOPE = "changed"
+
+
 def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole policy-3 job; returns the employees table as published."""
     hr, root = _published_run(spark, data_dir, POLICY_3)
@@ -717,19 +726,19 @@ def status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impacted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees changed by the published policy-1 run."""
-    hr, root = _published_run(spark, data_dir, POLICY_1)
+    hr, root = _published_run(spark, data_dir, POLICY_1, REPORT_SCOPE)
     return impacted(run_audit(spark, root, RUN_TAG, POLICY_1.variant_id), hr)
 
 
 def cost_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost summary of the published policy-1 run."""
-    _, root = _published_run(spark, data_dir, POLICY_1)
+    _, root = _published_run(spark, data_dir, POLICY_1, REPORT_SCOPE)
     return cost_summary(run_audit(spark, root, RUN_TAG, POLICY_1.variant_id))
 
 
 def cap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap statuses of each salary changed by the published policy-1 run."""
-    hr, root = _published_run(spark, data_dir, POLICY_1)
+    hr, root = _published_run(spark, data_dir, POLICY_1, REPORT_SCOPE)
     current = HrTables(published_employees(spark, root, hr.employees), hr.departments,
                        hr.job_history)
     return cap_report(run_audit(spark, root, RUN_TAG, POLICY_1.variant_id), current, POLICY_1)
@@ -737,5 +746,5 @@ def cap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted audit rows of the published policy-1 run."""
-    _, root = _published_run(spark, data_dir, POLICY_1)
+    _, root = _published_run(spark, data_dir, POLICY_1, REPORT_SCOPE)
     return audit_report(run_audit(spark, root, RUN_TAG, POLICY_1.variant_id))

@@ -582,42 +582,48 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
              as_of: dt.date = AS_OF, user: str = RUN_USER) -> DataFrame:
     """Settle every period of the time clock, oldest first, one ledger partition per period.
 
-    All periods are computed in one pass and staged partitioned by period; each
-    period is then committed in calendar order.  A period already in the
-    ledger is skipped, so a restart resumes after the last committed period.
+    All remaining periods are computed in one pass and staged with their final
+    ids (periods in calendar order, employees by id, after the ledger's largest
+    id).  Each period is then committed in calendar order as one append of its
+    staged partition.  Periods already in the ledger are skipped, so a restart
+    resumes after the last committed period and settles nothing twice.
     """
     params = load_parameters(pay.parameters)
     periods = data_periods(pay)
     ledger = read_ledger(spark, ledger_path)
     committed = {r[0] for r in ledger.select("id_quincena").distinct().collect()}
     remaining = [p for p in periods if p not in committed]
-    if remaining:
-        active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE).select("id_empleado")
-        targets = active.withColumn("id_quincena", F.explode(F.array(*[F.lit(p) for p in remaining])))
-        staged = compute_pay(pay, targets, remaining, params, as_of)
-        stage = f"{work_path}/staged-{uuid.uuid4().hex}"
-        staged.write.mode("errorifexists").partitionBy("id_quincena").parquet(stage)
-        for period in remaining:
-            one = spark.read.parquet(stage).filter(F.col("id_quincena") == period)
-            settle_staged(spark, one, period, ledger_path, log_path, user)
-    return read_ledger(spark, ledger_path)
-
-
-def settle_staged(spark: SparkSession, staged: DataFrame, period: str, ledger_path: str,
-                  log_path: str, user: str = RUN_USER) -> None:
-    """Commit one period's staged rows to the ledger unless the period is already there."""
-    ledger = read_ledger(spark, ledger_path)
-    if ledger.filter(F.col("id_quincena") == period).limit(1).count():
-        return
+    if not remaining:
+        return read_ledger(spark, ledger_path)
     first_id = _max_or_zero(ledger, "id_liquidacion") + 1
-    run_at = dt.datetime.now().replace(microsecond=0)
-    amounts = ledger_amounts(staged)
-    numbered = positions_within(amounts, [], [F.col("id_empleado").asc()], name="_pos")
+    active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE).select("id_empleado")
+    order = F.array(*[F.lit(p) for p in remaining])
+    targets = active.withColumn("id_quincena", F.explode(order))
+    stage = f"{work_path}/staged-{uuid.uuid4().hex}"
+    # The computed rows are written once before ids are assigned, so the id
+    # numbering reads a plain table and a retried task sees the same rows.
+    compute_pay(pay, targets, remaining, params, as_of).write.mode("errorifexists").parquet(
+        f"{stage}/computed")
+    amounts = ledger_amounts(spark.read.parquet(f"{stage}/computed")).withColumn(
+        "_period_rank", F.array_position(order, F.col("id_quincena")))
+    numbered = positions_within(
+        amounts, [], [F.col("_period_rank").asc(), F.col("id_empleado").asc()], name="_pos")
     numbered.select(
         (F.col("_pos") + F.lit(first_id - 1)).alias("id_liquidacion"),
         *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
-        F.lit(run_at).cast("timestamp_ntz").alias("settled_at"),
-    ).write.mode("append").partitionBy("id_quincena").parquet(ledger_path)
+    ).write.mode("errorifexists").partitionBy("id_quincena").parquet(f"{stage}/numbered")
+    for period in remaining:
+        commit_staged_period(spark, f"{stage}/numbered", period, ledger_path)
+    return read_ledger(spark, ledger_path)
+
+
+def commit_staged_period(spark: SparkSession, stage: str, period: str, ledger_path: str) -> None:
+    """Append one staged period to the ledger as its own partition."""
+    run_at = dt.datetime.now().replace(microsecond=0)
+    (spark.read.parquet(stage).filter(F.col("id_quincena") == period)
+     .withColumn("settled_at", F.lit(run_at).cast("timestamp_ntz"))
+     .select(*LEDGER_COLUMNS)
+     .write.mode("append").partitionBy("id_quincena").parquet(ledger_path))
 
 
 def run_summary(run: SettlementRun, period: str) -> DataFrame:
