@@ -67,6 +67,10 @@ CLIMATE_SITE, VOLUNTARY_SITE, VOLUNTARY_OPT_IN = "SMA", "BOG", "S"
 # Spanish month abbreviations used in period labels, in calendar order.
 MONTHS = ["ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT", "NOV", "DIC"]
 
+# Employee columns the computation reads.
+EMPLOYEE_COLUMNS = ["id_empleado", "nombre", "tipo_contrato", "cod_sede", "fecha_ingreso",
+                    "salario_base", "estado", "acepta_aporte_vol"]
+
 # Validation error codes of settlement requests.
 ERR_UNKNOWN, ERR_INACTIVE, ERR_SETTLED = -20001, -20002, -20003
 
@@ -163,17 +167,21 @@ def compute_pay(pay: PayTables, targets: DataFrame, periods: list[str], params:
                 as_of: dt.date = AS_OF) -> DataFrame:
     """All earnings, deductions and net for each (id_empleado, id_quincena) target.
 
-    ``targets`` holds the pairs to compute; ``periods`` lists the periods they
-    use, so the time-clock scan reads only those periods.  Employees missing
-    from the employees table are dropped.  Columns ending in ``_w`` are the
-    wide, rounded values used for overflow checks; the others are
-    ``decimal(12,2)``.
+    ``targets`` holds the pairs to compute, either as bare pairs (joined to the
+    employees table, unknown employees dropped) or as employee rows that
+    already carry an ``id_quincena`` column, which saves a second scan of the
+    employees table.  ``periods`` lists the periods used, so the time-clock
+    scan reads only those periods.  Columns ending in ``_w`` are the wide,
+    rounded values used for overflow checks.
     """
     p = {k: dec(v) for k, v in params.items()}
-    emp = pay.employees.select("id_empleado", "nombre", "tipo_contrato", "cod_sede",
-                               "fecha_ingreso", "salario_base", "estado", "acepta_aporte_vol")
     sanctions, garnish, loans = _per_employee_children(pay, as_of)
-    rows = (targets.join(emp, "id_empleado", "inner")
+    if all(c in targets.columns for c in EMPLOYEE_COLUMNS):
+        rows = targets.select("id_quincena", *EMPLOYEE_COLUMNS)
+    else:
+        emp = pay.employees.select(*EMPLOYEE_COLUMNS)
+        rows = targets.select("id_empleado", "id_quincena").join(emp, "id_empleado", "inner")
+    rows = (rows
             .join(_hours_by_period(pay.hours, periods), ["id_empleado", "id_quincena"], "left")
             .join(sanctions, "id_empleado", "left")
             .join(garnish, "id_empleado", "left")
@@ -301,8 +309,8 @@ def _money_text(col: str, name: str) -> Column:
 # --------------------------------------------------------------------------- per-stage views
 
 def period_targets(pay: PayTables, period: str) -> DataFrame:
-    """One target per employees row for one period."""
-    return pay.employees.select("id_empleado", F.lit(period).alias("id_quincena"))
+    """Every employees row, as a target for one period."""
+    return pay.employees.withColumn("id_quincena", F.lit(period))
 
 
 def pay_for_period(pay: PayTables, period: str = PERIOD, as_of: dt.date = AS_OF,
@@ -421,10 +429,10 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def pending(pay: PayTables, ledger: DataFrame, period: str) -> DataFrame:
-    """Active employees with no ledger row for the period."""
+    """Active employees (whole rows) with no ledger row for the period."""
     settled = ledger.filter(F.col("id_quincena") == period).select("id_empleado")
     return (pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
-            .select("id_empleado").join(settled, "id_empleado", "left_anti"))
+            .join(settled, "id_empleado", "left_anti"))
 
 
 def validate_requests(requests: DataFrame, pay: PayTables, ledger: DataFrame) -> DataFrame:
@@ -504,8 +512,7 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
     ledger = read_ledger(spark, ledger_path)
     done = ledger.select("id_empleado", "id_quincena")
-    todo = targets.select("id_empleado", "id_quincena").distinct().join(
-        done, ["id_empleado", "id_quincena"], "left_anti")
+    todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
     batch = compute_pay(pay, todo, periods, params, as_of)
     batch.write.mode("errorifexists").parquet(f"{work_path}/batch")
     batch = spark.read.parquet(f"{work_path}/batch")
@@ -596,7 +603,7 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
     if not remaining:
         return read_ledger(spark, ledger_path)
     first_id = _max_or_zero(ledger, "id_liquidacion") + 1
-    active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE).select("id_empleado")
+    active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
     order = F.array(*[F.lit(p) for p in remaining])
     targets = active.withColumn("id_quincena", F.explode(order))
     stage = f"{work_path}/staged-{uuid.uuid4().hex}"

@@ -1,8 +1,10 @@
 """Independent DuckDB SQL for queries whose results can be stated exactly.
 
 Each file in ``sql/`` is named for what it computes and runs over the input
-tables registered as views under their own names.  Tests compare the Spark
-jobs with these statements.
+tables registered as views under their own names.  The per-period payroll
+queries share one computation in integer cents (``payroll_components.sql``)
+and differ only in their projection.  Tests compare the Spark jobs with these
+statements.
 """
 
 from __future__ import annotations
@@ -33,3 +35,50 @@ QUERY_SQL_FILES = {
 }
 
 REFERENCE_SQL = {query: _read(name) for query, name in QUERY_SQL_FILES.items()}
+
+
+def _money(cents: str, gate: str | None = None) -> str:
+    """Cents as ``decimal(12,2)``; NULL when the value (or the gating value) does not fit."""
+    fits = f"abs({cents}) < 1000000000000"
+    if gate:
+        fits += f" AND abs({gate}) < 1000000000000"
+    return f"CASE WHEN {fits} THEN CAST(CAST({cents} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) END"
+
+
+# Per-query projections over the shared payroll computation (payroll_components.sql).
+_PAYROLL_PROJECTIONS = {
+    "pay_base": ["id_empleado", "k AS tipo_contrato",
+                 "CAST(n_hours AS DECIMAL(17,2)) AS normal_hours", f"{_money('base_c')} AS base_q"],
+    "pay_premiums": ["id_empleado", "CAST(night_hours AS DECIMAL(17,2)) AS night_hours",
+                     "CAST(sunday_hours AS DECIMAL(17,2)) AS sunday_hours",
+                     "CAST(sunday_night_hours AS DECIMAL(17,2)) AS sunday_night_hours",
+                     f"{_money('prem_c')} AS premiums"],
+    "pay_seniority_bonus": ["id_empleado", "CAST(years AS INTEGER) AS years_service",
+                            "CAST(recent AS BIGINT) AS recent_sanctions", f"{_money('bonus_c')} AS bonus"],
+    "pay_transport": ["id_empleado",
+                      "CAST(CAST(monthly_c AS DECIMAL(38,0)) * 0.01 AS DECIMAL(22,2)) AS monthly_pay",
+                      f"{_money('transport_c')} AS transport"],
+    "pay_site_bonus": ["id_empleado", "cod_sede", f"{_money('site_c')} AS site_bonus"],
+    "pay_gross": ["id_empleado", f"{_money('base_c')} AS base_q", f"{_money('prem_c')} AS premiums",
+                  f"{_money('bonus_c')} AS bonus", f"{_money('transport_c')} AS transport",
+                  f"{_money('site_c')} AS site_bonus", f"{_money('gross_c')} AS gross"],
+    "pay_deductions": ["id_empleado", f"{_money('gross_c')} AS gross",
+                       f"{_money('health_c', 'gross_c')} AS health",
+                       f"{_money('pension_c', 'gross_c')} AS pension",
+                       f"{_money('sol_c', 'gross_c')} AS solidarity",
+                       f"{_money('garnish_c', 'gross_c')} AS garnishment",
+                       f"{_money('loans_c', 'gross_c')} AS loans",
+                       f"{_money('vol_c', 'gross_c')} AS voluntary",
+                       f"{_money('total_c', 'gross_c')} AS total_deductions"],
+    "pay_net": ["id_empleado", f"{_money('gross_c')} AS gross",
+                f"{_money('garnish_net_c', 'gross_c')} AS garnishment",
+                f"{_money('loans_net_c', 'gross_c')} AS loans",
+                f"{_money('total_net_c', 'gross_c')} AS total_deductions",
+                f"{_money('gross_c - total_net_c', 'gross_c')} AS net",
+                "coalesce(drop_l, false) AS alert"],
+}
+
+_COMPONENTS = _read("payroll_components")
+for _query, _cols in _PAYROLL_PROJECTIONS.items():
+    REFERENCE_SQL[_query] = (f"WITH components AS ({_COMPONENTS})\nSELECT "
+                             + ", ".join(_cols) + " FROM components")

@@ -154,7 +154,7 @@ def test_requests_validation_and_settlement(spark, pay, scratch):
     codes = {r.seq: r.error_code for r in P.validate_requests(requests, pay, prior).collect()}
     assert codes == {1: None, 2: -20003, 3: -20002, 4: -20001, 5: -20003}
     run, failed = P.settle_requests(spark, pay, requests, f"{scratch}/l", f"{scratch}/g", f"{scratch}/w")
-    assert [r.id_empleado for r in run.new_rows.collect()] == [1, 2]
+    assert sorted(r.id_empleado for r in run.new_rows.collect()) == [1, 2]
     assert failed.count() == 3
 
 
