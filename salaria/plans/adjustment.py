@@ -410,9 +410,15 @@ def validate_caps(changes: DataFrame, audit: DataFrame, policy: Policy = POLICY_
 
 def gate(validation: DataFrame, audit: DataFrame) -> DataFrame:
     """One-row verdict: accept when there are changes and no violations."""
-    n_changes = audit.agg(F.count(F.lit(1)).alias("n_changes"))
-    n_viol = validation.agg(F.count_if(F.col("status") == "INCUMPLE").alias("n_violations"))
-    row = n_changes.crossJoin(n_viol)
+    # One aggregate over both inputs: each audit row counts a change, each
+    # failing validation row a violation.
+    marks = audit.select(F.lit(1).alias("c"), F.lit(0).alias("v")).unionByName(
+        validation.select(F.lit(0).alias("c"),
+                          F.when(F.col("status") == "INCUMPLE", 1).otherwise(0).alias("v")))
+    row = marks.agg(F.sum("c").cast("long").alias("n_changes"),
+                    F.sum("v").cast("long").alias("n_violations")).select(
+        F.coalesce("n_changes", F.lit(0).cast("long")).alias("n_changes"),
+        F.coalesce("n_violations", F.lit(0).cast("long")).alias("n_violations"))
     accepted = (F.col("n_changes") > 0) & (F.col("n_violations") == 0)
     return row.select(
         "n_changes", "n_violations",

@@ -82,3 +82,55 @@ _COMPONENTS = _read("payroll_components")
 for _query, _cols in _PAYROLL_PROJECTIONS.items():
     REFERENCE_SQL[_query] = (f"WITH components AS ({_COMPONENTS})\nSELECT "
                              + ", ".join(_cols) + " FROM components")
+
+
+def _cents_money(cents: str, type_: str = "DECIMAL(12,2)") -> str:
+    return f"CAST(CAST({cents} AS DECIMAL(38,0)) * 0.01 AS {type_})"
+
+
+_CHANGES = _read("adjustment_changes")
+_STATUS = "CASE WHEN new_sc IS NOT NULL AND new_sc <= allowed_c THEN 'CUMPLE' ELSE 'INCUMPLE' END"
+REFERENCE_SQL["adjust_apply"] = (
+    f"WITH changes AS ({_CHANGES})\nSELECT employee_id, department_id, salary AS salary_before, "
+    f"{_cents_money('new_sc')} AS salary, changed FROM changes")
+REFERENCE_SQL["adjust_validate"] = (
+    f"WITH changes AS ({_CHANGES})\nSELECT employee_id, department_id, salary AS original_salary, "
+    f"{_cents_money('new_sc')} AS salary, {_cents_money('allowed_c')} AS allowed_max, "
+    f"{_STATUS} AS status FROM changes WHERE touched AND department_id IS NOT NULL")
+_VERDICT = (
+    "SELECT n_changes, n_violations, "
+    "CASE WHEN n_changes > 0 AND n_violations = 0 THEN 'ACEPTADO' ELSE 'RECHAZADO' END AS verdict, "
+    "CASE WHEN n_violations > 0 THEN 'VIOLACIONES' WHEN n_changes = 0 THEN 'SIN_CAMBIOS' ELSE 'OK' END "
+    "AS reason FROM counts")
+REFERENCE_SQL["adjust_gate"] = (
+    f"WITH changes AS ({_CHANGES}), counts AS (SELECT CAST(count(*) FILTER (WHERE changed) AS BIGINT) "
+    f"AS n_changes, CAST(count(*) FILTER (WHERE touched AND department_id IS NOT NULL "
+    f"AND {_STATUS} = 'INCUMPLE') AS BIGINT) AS n_violations FROM changes)\n{_VERDICT}")
+REFERENCE_SQL["adjust_gate_changed_scope"] = (
+    f"WITH changes AS ({_CHANGES}), counts AS (SELECT CAST(count(*) FILTER (WHERE changed) AS BIGINT) "
+    f"AS n_changes, CAST(count(*) FILTER (WHERE changed AND {_STATUS} = 'INCUMPLE') AS BIGINT) "
+    f"AS n_violations FROM changes)\n{_VERDICT}")
+
+_DIAGNOSIS = _read("department_diagnosis")
+_EXCLUDED = ("(department_id IS NULL OR department_id = 100 OR dept_employee_count < 3 "
+             "OR manager_or_exec_flag = 'SI' OR recent_job_history_flag = 'SI' OR years_service < 4)")
+_DECIDED = (
+    f"WITH diag AS ({_DIAGNOSIS}), flagged AS (SELECT *, CASE WHEN job_id LIKE '%MAN' OR job_id LIKE '%MGR' "
+    f"OR job_id LIKE '%VP%' OR job_id LIKE '%PRES%' THEN 'SI' ELSE 'NO' END AS manager_or_exec_flag "
+    f"FROM diag)")
+REFERENCE_SQL["adjust_decide"] = (
+    f"{_DECIDED}\nSELECT employee_id, department_id, salary, years_service, dept_avg_salary, "
+    f"dept_employee_count, pct_gap_to_avg, recent_job_history_flag, manager_or_exec_flag, "
+    f"CASE WHEN {_EXCLUDED} THEN 'NO_ELEGIBLE' ELSE 'ELEGIBLE' END AS eligibility_flag, "
+    f"CASE WHEN {_EXCLUDED} THEN 'EXCLUIDO' ELSE 'NINGUNO' END AS exclusion_reason, "
+    f"CAST(CASE WHEN {_EXCLUDED} THEN 0 WHEN pct_gap_to_avg >= 12 THEN 7 WHEN pct_gap_to_avg >= 6 THEN 4 "
+    f"ELSE 2 END AS DECIMAL(5,2)) AS adjustment_pct, "
+    f"CASE WHEN {_EXCLUDED} THEN 'NO_APLICA' WHEN pct_gap_to_avg >= 12 THEN 'AJUSTE_ALTO' "
+    f"WHEN pct_gap_to_avg >= 6 THEN 'AJUSTE_MEDIO' ELSE 'AJUSTE_BAJO' END AS rule_applied FROM flagged")
+REFERENCE_SQL["adjust_exclusion_reason"] = (
+    f"{_DECIDED}\nSELECT employee_id, department_id, CASE WHEN department_id IS NULL THEN 'SIN_DEPARTAMENTO' "
+    f"WHEN department_id = 100 THEN 'DEPTO_EXCLUIDO' WHEN dept_employee_count < 3 THEN 'DEPTO_MENOR_A_3' "
+    f"WHEN manager_or_exec_flag = 'SI' THEN 'MANAGER_O_DIRECTIVO' "
+    f"WHEN recent_job_history_flag = 'SI' THEN 'HISTORIAL_RECIENTE' "
+    f"WHEN years_service < 4 THEN 'ANTIGUEDAD_INSUFICIENTE' END AS reason_code FROM flagged "
+    f"WHERE {_EXCLUDED}")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from salaria.sources.tables import WORK_HOURS
 
 KEY = ["id_empleado", "id_quincena", "tipo_hora"]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hours_totals(stream: DataFrame) -> DataFrame:
@@ -45,6 +47,9 @@ def start_hours_stream(spark: SparkSession, source_dir: str, out_dir: str,
     ``out_dir`` holds the checkpoint and the update log.  With
     ``available_now`` the query processes what is there and stops.
     """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        # Keys grow with employees x periods x hour types; keep state off the heap.
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(WORK_HOURS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
