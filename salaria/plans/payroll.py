@@ -522,12 +522,13 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
     summary = batch.agg(
         F.count_if(F.col("error").isNull()).alias("ok"),
         F.count_if(F.col("error").isNotNull()).alias("errors"),
+        F.count_if(F.col("error").isNull() & F.col("alert")).alias("alerts"),
         F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
     ok, errors = summary["ok"], summary["errors"]
     total = summary["net"] if summary["net"] is not None else Decimal("0.00")
     events = _log_rows(batch, user, run_at, log_first)
     events.write.mode("append").parquet(log_path)
-    final_id = log_first + errors + batch.filter(F.col("error").isNull() & F.col("alert")).count()
+    final_id = log_first + errors + summary["alerts"]
     try:
         amounts = ledger_amounts(batch)
         numbered = positions_within(
