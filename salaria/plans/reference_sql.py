@@ -32,6 +32,11 @@ QUERY_SQL_FILES = {
     "doc_elem_match": "amenity_matches",
     "doc_find_amenities": "apartments_with_tv_or_wifi",
     "doc_find_market_year": "market_year_listings",
+    "listings_load": "listing_checks",
+    "player_docs_ingest": "player_documents",
+    "pay_parameters": "payroll_parameters",
+    "hr_load_validate": "hr_row_checks",
+    "pay_load_validate": "payroll_row_checks",
 }
 
 REFERENCE_SQL = {query: _read(name) for query, name in QUERY_SQL_FILES.items()}
