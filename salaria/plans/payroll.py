@@ -662,6 +662,57 @@ def report(pay: PayTables, ledger: DataFrame, site: str | None = None,
         "id_liquidacion", "id_empleado", "nombre", "cod_sede", "id_quincena", "bruto", "neto")
 
 
+# --------------------------------------------------------------------------- period reports
+
+def period_bounds(label: Column) -> tuple[Column, Column]:
+    """First and last day of a ``YYYY-Qn-MMM`` period: days 1-15 or 16 to month end."""
+    year = F.substring(label, 1, 4).try_cast("int")
+    half = F.substring(label, 7, 1)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(label, 9, 3)).cast("int")
+    month = F.when(month > 0, month)
+    first_of_month = F.make_date(year, month, F.lit(1))
+    start = F.when(half == "1", first_of_month).when(half == "2", F.make_date(year, month, F.lit(16)))
+    end = F.when(half == "1", F.make_date(year, month, F.lit(15))).when(half == "2", F.last_day(first_of_month))
+    return start, end
+
+
+def late_entries(hours: DataFrame) -> DataFrame:
+    """Per period: rows, rows recorded after the period closed, their hours and the longest delay.
+
+    A late row changes pay that may already be settled, so this is the list of
+    periods whose ledger needs a look.  Labels that are not periods give NULL bounds.
+    """
+    start, end = period_bounds(F.col("id_quincena"))
+    rows = hours.select("id_quincena", "cantidad_horas", "registrado_en", end.alias("_end"))
+    late = F.to_date("registrado_en") > F.col("_end")
+    return rows.groupBy("id_quincena").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum(F.when(late, F.col("cantidad_horas"))), dec(0)).cast(HOURS).alias("late_hours"),
+        F.max(F.when(late, F.datediff(F.to_date("registrado_en"), F.col("_end")))).alias("max_delay_days"),
+    ).select("id_quincena", "n_rows", "n_late", "late_hours", F.col("max_delay_days").cast("int"))
+
+
+def period_costs(pay: PayTables, as_of: dt.date = AS_OF,
+                 params: dict[str, Decimal] | None = None) -> DataFrame:
+    """Payroll cost of every time-clock period for all active employees, in one pass.
+
+    Active employees are expanded over the period labels and computed together;
+    rows that could not be settled are counted, not summed.
+    """
+    params = params or load_parameters(pay.parameters)
+    periods = data_periods(pay)
+    active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
+    targets = active.withColumn("id_quincena", F.explode(F.array(*[F.lit(p) for p in periods])))
+    ok = F.col("error").isNull()
+    return compute_pay(pay, targets, periods, params, as_of).groupBy("id_quincena").agg(
+        F.count_if(ok).alias("n_settled"),
+        F.count_if(~ok).alias("n_rejected"),
+        F.sum(F.when(ok, _money("gross_w"))).cast(TOTAL).alias("total_gross"),
+        F.sum(F.when(ok, _money("total_net_w"))).cast(TOTAL).alias("total_deductions"),
+        F.sum(F.when(ok, _money("net_w"))).cast(TOTAL).alias("total_net"))
+
+
 # --------------------------------------------------------------------------- table jobs
 
 def parameters_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -720,6 +771,16 @@ def slips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_slips(pay, computed)
 
 
+def late_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late time-clock rows per period."""
+    return late_entries(read_table(spark, data_dir, "work_hours"))
+
+
+def period_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll cost of every period of the time clock."""
+    return period_costs(read_pay(spark, data_dir))
+
+
 def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of the time clock settled into a new, empty ledger."""
     from salaria.session import new_run_dir

@@ -34,6 +34,7 @@ QUERY_SQL_FILES = {
     "doc_find_market_year": "market_year_listings",
     "listings_load": "listing_checks",
     "player_docs_ingest": "player_documents",
+    "hours_late_entries": "late_time_clock_rows",
     "pay_parameters": "payroll_parameters",
     "hr_load_validate": "hr_row_checks",
     "pay_load_validate": "payroll_row_checks",

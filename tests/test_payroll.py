@@ -171,3 +171,18 @@ def test_backfill_settles_each_period_once(spark, pay, scratch):
     assert {p for _, p in keys} == {PERIOD, "2026-Q2-MAY"}
     again = P.backfill(spark, pay, f"{scratch}/ledger", f"{scratch}/log", f"{scratch}/work2")
     assert again.count() == len(keys)
+
+
+def test_period_costs_agree_with_single_period(spark, sf001):
+    pay = P.read_pay(spark, sf001)
+    costs = {r.id_quincena: r for r in P.period_costs(pay).collect()}
+    assert set(costs) == set(P.data_periods(pay))
+    computed = P.pay_for_period(pay, PERIOD)
+    active = P.net_pay(computed).join(
+        pay.employees.filter("estado = 'ACTIVO'").select("id_empleado"), "id_empleado")
+    ok = computed.filter("error is null").select("id_empleado")
+    settled = active.join(ok, "id_empleado").collect()
+    row = costs[PERIOD]
+    assert row.n_settled == len(settled)
+    assert row.total_net == sum(r.net for r in settled)
+    assert row.total_gross == sum(r.gross for r in settled)

@@ -33,6 +33,7 @@ JOBS = {
     "adjust_gate_changed_scope": adjustment.gate_changed_scope_job,
     "listings_load": documents.listings_load_job,
     "player_docs_ingest": documents.player_ingest_job,
+    "hours_late_entries": payroll.late_entries_job,
     "pay_parameters": payroll.parameters_job,
     "hr_load_validate": validate.hr_validate_job,
     "pay_load_validate": validate.pay_validate_job,
