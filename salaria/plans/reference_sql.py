@@ -35,6 +35,7 @@ QUERY_SQL_FILES = {
     "listings_load": "listing_checks",
     "player_docs_ingest": "player_documents",
     "hours_late_entries": "late_time_clock_rows",
+    "adjust_preview": "preview_projection",
     "pay_parameters": "payroll_parameters",
     "hr_load_validate": "hr_row_checks",
     "pay_load_validate": "payroll_row_checks",
@@ -140,3 +141,23 @@ REFERENCE_SQL["adjust_exclusion_reason"] = (
     f"WHEN recent_job_history_flag = 'SI' THEN 'HISTORIAL_RECIENTE' "
     f"WHEN years_service < 4 THEN 'ANTIGUEDAD_INSUFICIENTE' END AS reason_code FROM flagged "
     f"WHERE {_EXCLUDED}")
+
+REFERENCE_SQL["adjust_preview_totals"] = (
+    f"WITH preview AS ({_read('preview_projection')})\nSELECT CAST(count(*) AS BIGINT) AS n_employees, "
+    "CAST(sum(salary) AS DECIMAL(22,2)) AS total_before, "
+    "CAST(sum(projected_salary) AS DECIMAL(22,10)) AS total_after, "
+    "CAST(sum(projected_salary) - sum(salary) AS DECIMAL(22,10)) AS total_increment FROM preview")
+
+
+def _money_text(cents: str) -> str:
+    return (f"CASE WHEN abs({cents}) < 1000000000000 "
+            f"THEN format('{{:,.2f}}', CAST({cents} AS DOUBLE) / 100) END")
+
+
+REFERENCE_SQL["pay_slips"] = (
+    f"WITH components AS ({_COMPONENTS})\nSELECT c.id_empleado, c.nombre, s.nombre_sede, "
+    "c.k AS tipo_contrato, CAST(c.years AS INTEGER) AS years_service, "
+    f"{_money_text('c.base_c')} AS base_text, {_money_text('c.prem_c')} AS premiums_text, "
+    f"{_money_text('c.bonus_c')} AS bonus_text, {_money_text('c.transport_c')} AS transport_text, "
+    f"{_money_text('c.site_c')} AS site_bonus_text, {_money_text('c.gross_c')} AS gross_text "
+    "FROM components c JOIN sites s ON s.cod_sede = c.cod_sede")
