@@ -29,6 +29,11 @@ def shift_date(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(day.day, last))
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def shift_months(date_col, months) -> Column:
     """Move a date by whole months; a month end stays a month end."""
     d = _col(date_col)

@@ -35,7 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from salaria.functions import completed_years, dec, format_money, format_time, shift_date
+from salaria.functions import (completed_years, dec, format_money, format_time, ntz_literal,
+                               shift_date)
 from salaria.operators.ordering import dense_rank_within, positions_within
 from salaria.session import new_run_dir
 from salaria.sources.tables import read_table
@@ -377,7 +378,7 @@ def audit_rows(changes: DataFrame, policy: Policy, tag: str, user: str, at: dt.d
         F.col("salary").cast(MONEY).alias("salary_after"),
         "pct_gap_to_avg_before", "rule_applied",
         F.lit(user).alias("executed_by"),
-        F.lit(at).cast("timestamp_ntz").alias("executed_at"),
+        ntz_literal(at).alias("executed_at"),
         F.concat(F.lit(f"{policy.variant_name}: "), F.col("rule_applied")).alias("notes"))
 
 

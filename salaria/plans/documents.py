@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from salaria.functions import dec
+from salaria.functions import dec, ntz_literal
 from salaria.session import new_run_dir
 from salaria.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def year_range(field: str, year: int) -> Column:
     start = dt.datetime(year, 1, 1)
     end = dt.datetime(year + 1, 1, 1)
     c = F.col(field)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz_literal(start)) & (c < ntz_literal(end))
 
 
 def find_market_year(listings: DataFrame, country: str = "Colombia", market: str = "Puerto Alondra",
@@ -102,7 +102,7 @@ def classify_listings(listings: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     after = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
     reason = (F.when(F.col("_copies") > 1, "DUPLICATE_ID")
               .when(F.col("price") < dec(0), "BAD_PRICE")
-              .when(F.col("first_review") >= F.lit(after).cast("timestamp_ntz"), "FUTURE_REVIEW"))
+              .when(F.col("first_review") >= ntz_literal(after), "FUTURE_REVIEW"))
     return (listings.join(copies, "_id", "inner")
             .withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())

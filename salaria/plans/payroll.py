@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from salaria.functions import completed_years, dec, format_money, shift_date
+from salaria.functions import completed_years, dec, format_money, ntz_literal, shift_date
 from salaria.operators.ordering import positions_within
 from salaria.sources.tables import read_table
 
@@ -536,7 +536,7 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
         new_rows = numbered.select(
             (F.col("_pos") + F.lit(first_ledger_id - 1)).alias("id_liquidacion"),
             *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
-            F.lit(run_at).cast("timestamp_ntz").alias("settled_at"))
+            ntz_literal(run_at).alias("settled_at"))
         new_rows.write.mode("append").partitionBy("id_quincena").parquet(ledger_path)
     except Exception as exc:
         _final_log_row(spark, final_id, user, run_at, "ERROR_MASIVO", str(exc)[:500],
@@ -629,7 +629,7 @@ def commit_staged_period(spark: SparkSession, stage: str, period: str, ledger_pa
     """Append one staged period to the ledger as its own partition."""
     run_at = dt.datetime.now().replace(microsecond=0)
     (spark.read.parquet(stage).filter(F.col("id_quincena") == period)
-     .withColumn("settled_at", F.lit(run_at).cast("timestamp_ntz"))
+     .withColumn("settled_at", ntz_literal(run_at))
      .select(*LEDGER_COLUMNS)
      .write.mode("append").partitionBy("id_quincena").parquet(ledger_path))
 
