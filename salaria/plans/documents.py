@@ -205,6 +205,13 @@ def find_amenities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_amenities(read_table(spark, data_dir, "listings"))
 
 
+def match_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Houses whose embedded address is in Colombia: one top-level and one dotted path."""
+    return match_path(read_table(spark, data_dir, "listings"), property_type="House",
+                      address__country="Colombia").select(
+        "_id", "name", "property_type", "address.country", "address.market", "price")
+
+
 def group_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total listing price per market."""
     return group_sum(read_table(spark, data_dir, "listings"))

@@ -359,6 +359,13 @@ def deductions(computed: DataFrame) -> DataFrame:
         pick("total_before_relief_w").alias("total_deductions"))
 
 
+def social_security(computed: DataFrame) -> DataFrame:
+    """Health and pension contributions on gross, owed under every contract type."""
+    pick = _after_gross
+    return computed.select("id_empleado", "tipo_contrato", _money("gross_w").alias("gross"),
+                           pick("health_w").alias("health"), pick("pension_w").alias("pension"))
+
+
 def net_pay(computed: DataFrame) -> DataFrame:
     pick = _after_gross
     return computed.select(
@@ -760,6 +767,11 @@ def deductions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deductions(_period_job(spark, data_dir)[1])
 
 
+def social_security_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health and pension contributions per employee for the default period."""
+    return social_security(_period_job(spark, data_dir)[1])
+
+
 def net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net pay with negative-net relief per employee for the default period."""
     return net_pay(_period_job(spark, data_dir)[1])

@@ -29,12 +29,14 @@ QUERY_SQL_FILES = {
     "assign_ids": "sanction_ids",
     "hire_date_calendar": "hire_date_calendar",
     "doc_group_sum": "market_totals",
+    "doc_match_path": "colombian_houses",
     "doc_elem_match": "amenity_matches",
     "doc_find_amenities": "apartments_with_tv_or_wifi",
     "doc_find_market_year": "market_year_listings",
     "listings_load": "listing_checks",
     "player_docs_ingest": "player_documents",
     "hours_late_entries": "late_time_clock_rows",
+    "hours_stream_totals": "hours_by_employee_period_type",
     "adjust_preview": "preview_projection",
     "pay_parameters": "payroll_parameters",
     "hr_load_validate": "hr_row_checks",
@@ -77,6 +79,9 @@ _PAYROLL_PROJECTIONS = {
                        f"{_money('loans_c', 'gross_c')} AS loans",
                        f"{_money('vol_c', 'gross_c')} AS voluntary",
                        f"{_money('total_c', 'gross_c')} AS total_deductions"],
+    "pay_social_security": ["id_empleado", "k AS tipo_contrato", f"{_money('gross_c')} AS gross",
+                            f"{_money('health_c', 'gross_c')} AS health",
+                            f"{_money('pension_c', 'gross_c')} AS pension"],
     "pay_net": ["id_empleado", f"{_money('gross_c')} AS gross",
                 f"{_money('garnish_net_c', 'gross_c')} AS garnishment",
                 f"{_money('loans_net_c', 'gross_c')} AS loans",
@@ -85,7 +90,9 @@ _PAYROLL_PROJECTIONS = {
                 "coalesce(drop_l, false) AS alert"],
 }
 
-_COMPONENTS = _read("payroll_components")
+# Every employee's half-month pay components in integer cents; other payroll SQL builds on it.
+PAYROLL_COMPONENTS_SQL = _read("payroll_components")
+_COMPONENTS = PAYROLL_COMPONENTS_SQL
 for _query, _cols in _PAYROLL_PROJECTIONS.items():
     REFERENCE_SQL[_query] = (f"WITH components AS ({_COMPONENTS})\nSELECT "
                              + ", ".join(_cols) + " FROM components")

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from salaria.plans import adjustment, documents, hr, payroll
+from salaria.streaming import hours
 from salaria.sources import validate
 from salaria.plans.reference_sql import REFERENCE_SQL
 from salaria.sources.tables import read_table
@@ -48,6 +49,9 @@ JOBS = {
     "pay_gross": payroll.gross_job,
     "pay_deductions": payroll.deductions_job,
     "pay_net": payroll.net_job,
+    "pay_social_security": payroll.social_security_job,
+    "doc_match_path": documents.match_path_job,
+    "hours_stream_totals": hours.hours_stream_job,
 }
 
 
