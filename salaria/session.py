@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 def build_session(app_name: str = "salaria", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+    """A session with adaptive execution, UTC time, no constraint inference and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -22,6 +22,10 @@ def build_session(app_name: str = "salaria", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # The payroll plans derive dozens of CASE columns from one another;
+               # inferring constraints over all of them costs more driver time
+               # than the few IS NOT NULL filters it would add.
+               .config("spark.sql.constraintPropagation.enabled", "false")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
