@@ -168,3 +168,46 @@ REFERENCE_SQL["pay_slips"] = (
     f"{_money_text('c.bonus_c')} AS bonus_text, {_money_text('c.transport_c')} AS transport_text, "
     f"{_money_text('c.site_c')} AS site_bonus_text, {_money_text('c.gross_c')} AS gross_text "
     "FROM components c JOIN sites s ON s.cod_sede = c.cod_sede")
+
+# Status of the policy-3 run: published (and so confirmed) only when it changed
+# someone and every employee of a touched department is within the new cap.
+REFERENCE_SQL["adjust_status"] = (
+    f"WITH changes AS ({_CHANGES}), counts AS (SELECT count(*) FILTER (WHERE changed) AS n, "
+    f"count(*) FILTER (WHERE touched AND department_id IS NOT NULL AND {_STATUS} = 'INCUMPLE') "
+    f"AS bad, sum(new_sc - sc) FILTER (WHERE changed) AS inc FROM changes), "
+    f"verdict AS (SELECT *, n > 0 AND bad = 0 AS ok FROM counts)\n"
+    f"SELECT 'T1-V3-RUN1' AS execution_tag, 3 AS variant_id, "
+    f"CASE WHEN ok THEN 'CONFIRMADO' ELSE 'REVERTIDO' END AS status, "
+    f"CAST(CASE WHEN ok THEN n ELSE 0 END AS BIGINT) AS n_changes, "
+    f"CASE WHEN ok THEN {_cents_money('inc', 'DECIMAL(22,2)')} END AS total_increment FROM verdict")
+
+# Policy 1 is policy 3 with a cap of 500 percent of the department mean.  Its
+# run is published when it changed someone and every changed salary is within
+# the new cap; the published audit is then its change set.
+_POLICY_1_CHANGES = (_CHANGES.replace("sc * ns * 100 < tot * 118", "sc * ns * 100 < tot * 500")
+                     .replace("2 * 118 * cap.tot2", "2 * 500 * cap.tot2"))
+_POLICY_1_AUDIT = (
+    f"WITH changes AS ({_POLICY_1_CHANGES}), "
+    f"accepted AS (SELECT count(*) FILTER (WHERE changed) > 0 "
+    f"AND count(*) FILTER (WHERE changed AND {_STATUS} = 'INCUMPLE') = 0 AS ok FROM changes), "
+    f"audit AS (SELECT c.* FROM changes c, accepted WHERE c.changed AND accepted.ok)")
+REFERENCE_SQL["adjust_impacted"] = (
+    f"{_POLICY_1_AUDIT}\nSELECT a.employee_id, e.first_name, e.last_name, a.department_id, "
+    f"d.department_name, a.salary AS salary_before, {_cents_money('a.new_sc')} AS salary_after, "
+    f"{_cents_money('a.new_sc - a.sc')} AS increment, "
+    f"CASE WHEN a.sc <> 0 THEN {_cents_money('(2 * (a.new_sc - a.sc) * 10000 + a.sc) // (2 * a.sc)', 'DECIMAL(9,2)')} "
+    f"END AS pct_increase "
+    f"FROM audit a JOIN employees e ON e.employee_id = a.employee_id "
+    f"LEFT JOIN departments d ON d.department_id = a.department_id")
+# Unweighted mean of the percentage increases: each percentage is taken to 15
+# places (rounded half up), their sum divided by the count and rounded to 2.
+_PCT_15 = "(2 * (new_sc - sc) * 100000000000000000 + sc) // (2 * sc)"
+REFERENCE_SQL["adjust_cost_summary"] = (
+    f"{_POLICY_1_AUDIT}, pcts AS (SELECT *, CASE WHEN sc <> 0 THEN {_PCT_15} END AS p15 FROM audit)\n"
+    f"SELECT CAST(count(*) AS BIGINT) AS n_changes, {_cents_money('sum(sc)', 'DECIMAL(22,2)')} AS total_before, "
+    f"{_cents_money('sum(new_sc)', 'DECIMAL(22,2)')} AS total_after, "
+    f"{_cents_money('sum(new_sc - sc)', 'DECIMAL(22,2)')} AS total_increment, "
+    f"CASE WHEN count(p15) > 0 THEN {_cents_money('(2 * sum(p15) + count(p15) * 10000000000000) // (2 * count(p15) * 10000000000000)', 'DECIMAL(9,2)')} END "
+    f"AS avg_pct_increase, "
+    f"CASE WHEN count(*) > 0 THEN TIMESTAMP '2026-06-30 12:00:00' END AS first_executed_at, "
+    f"CASE WHEN count(*) > 0 THEN 'PAYROLL_ADMIN' END AS executed_by FROM pcts")
