@@ -211,3 +211,23 @@ REFERENCE_SQL["adjust_cost_summary"] = (
     f"AS avg_pct_increase, "
     f"CASE WHEN count(*) > 0 THEN TIMESTAMP '2026-06-30 12:00:00' END AS first_executed_at, "
     f"CASE WHEN count(*) > 0 THEN 'PAYROLL_ADMIN' END AS executed_by FROM pcts")
+
+# Each changed salary of the published policy-1 run against its department's
+# mean, maximum and 500-percent cap, taken over the salaries as published.
+_HU_ALLOWED_500 = "(2 * 500 * s.tot2 + 100 * s.ns2) // (200 * s.ns2)"
+REFERENCE_SQL["adjust_cap_report"] = (
+    f"{_POLICY_1_AUDIT}, stats AS (SELECT department_id, count(new_sc) AS ns2, sum(new_sc) AS tot2, "
+    f"max(new_sc) AS mx FROM changes WHERE department_id IS NOT NULL GROUP BY department_id)\n"
+    f"SELECT a.employee_id, e.first_name || ' ' || e.last_name AS employee_name, a.department_id, "
+    f"d.department_name, {_cents_money('a.new_sc')} AS salary_after, "
+    f"{_cents_money('(2 * s.tot2 + s.ns2) // (2 * s.ns2)')} AS dept_avg, "
+    f"{_cents_money('s.mx')} AS dept_max, {_cents_money(_HU_ALLOWED_500)} AS max_allowed, "
+    f"{_cents_money('(2 * a.new_sc * s.ns2 * 10000 + s.tot2) // (2 * s.tot2)', 'DECIMAL(9,2)')} "
+    f"AS pct_of_avg, "
+    f"CASE WHEN a.new_sc <= {_HU_ALLOWED_500} THEN 'CUMPLE TOPE' ELSE 'INCUMPLE TOPE' END AS cap_status, "
+    f"CASE WHEN a.new_sc <= s.mx THEN 'NO SUPERA MÁXIMO' "
+    f"WHEN a.new_sc <= {_HU_ALLOWED_500} THEN 'SUPERA MÁXIMO PERO DENTRO DE TOPE' "
+    f"ELSE 'SUPERA MÁXIMO Y TOPE' END AS max_status "
+    f"FROM audit a JOIN employees e ON e.employee_id = a.employee_id "
+    f"JOIN departments d ON d.department_id = a.department_id "
+    f"JOIN stats s ON s.department_id = a.department_id")
