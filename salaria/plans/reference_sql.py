@@ -35,6 +35,7 @@ QUERY_SQL_FILES = {
     "doc_find_market_year": "market_year_listings",
     "listings_load": "listing_checks",
     "player_docs_ingest": "player_documents",
+    "doc_insert_many": "player_collection",
     "hours_late_entries": "late_time_clock_rows",
     "hours_stream_totals": "hours_by_employee_period_type",
     "adjust_preview": "preview_projection",
@@ -231,3 +232,14 @@ REFERENCE_SQL["adjust_cap_report"] = (
     f"FROM audit a JOIN employees e ON e.employee_id = a.employee_id "
     f"JOIN departments d ON d.department_id = a.department_id "
     f"JOIN stats s ON s.department_id = a.department_id")
+
+# The employees table as published by the policy-3 run: the candidate salaries
+# when the gate accepts, otherwise the input unchanged.
+REFERENCE_SQL["adjust_run"] = (
+    f"WITH changes AS ({_CHANGES}), verdict AS (SELECT count(*) FILTER (WHERE changed) > 0 "
+    f"AND count(*) FILTER (WHERE touched AND department_id IS NOT NULL AND {_STATUS} = 'INCUMPLE') = 0 "
+    f"AS ok FROM changes)\n"
+    f"SELECT e.employee_id, e.first_name, e.last_name, e.email, e.phone_number, e.hire_date, e.job_id, "
+    f"CASE WHEN v.ok AND c.changed THEN {_cents_money('c.new_sc')} ELSE e.salary END AS salary, "
+    f"e.commission_pct, e.manager_id, e.department_id "
+    f"FROM employees e JOIN changes c ON c.employee_id = e.employee_id CROSS JOIN verdict v")
