@@ -243,3 +243,15 @@ REFERENCE_SQL["adjust_run"] = (
     f"CASE WHEN v.ok AND c.changed THEN {_cents_money('c.new_sc')} ELSE e.salary END AS salary, "
     f"e.commission_pct, e.manager_id, e.department_id "
     f"FROM employees e JOIN changes c ON c.employee_id = e.employee_id CROSS JOIN verdict v")
+
+# Audit rows of the policy-3 candidate update: ids dense from 1 in employee order.
+_RULE = ("CASE WHEN gap_h >= 1200 THEN 'AJUSTE_ALTO' WHEN gap_h >= 600 THEN 'AJUSTE_MEDIO' "
+         "ELSE 'AJUSTE_BAJO' END")
+REFERENCE_SQL["adjust_audit"] = (
+    f"WITH changes AS ({_CHANGES})\n"
+    f"SELECT CAST(row_number() OVER (ORDER BY employee_id) AS BIGINT) AS audit_id, "
+    f"'T1-V3-RUN1' AS execution_tag, 3 AS variant_id, employee_id, department_id, "
+    f"salary AS salary_before, {_cents_money('new_sc')} AS salary_after, "
+    f"{_cents_money('gap_h', 'DECIMAL(9,2)')} AS pct_gap_to_avg_before, {_RULE} AS rule_applied, "
+    f"'PAYROLL_ADMIN' AS executed_by, TIMESTAMP '2026-06-30 12:00:00' AS executed_at, "
+    f"'Variante 3: ' || {_RULE} AS notes FROM changes WHERE changed")
