@@ -255,3 +255,39 @@ REFERENCE_SQL["adjust_audit"] = (
     f"{_cents_money('gap_h', 'DECIMAL(9,2)')} AS pct_gap_to_avg_before, {_RULE} AS rule_applied, "
     f"'PAYROLL_ADMIN' AS executed_by, TIMESTAMP '2026-06-30 12:00:00' AS executed_at, "
     f"'Variante 3: ' || {_RULE} AS notes FROM changes WHERE changed")
+
+
+# Settlement of active employees: the first error of each row is a NULL salary,
+# else any amount that does not fit decimal(12,2); rows without one are settled.
+_FITS = "coalesce(abs({0}) < 1000000000000, true)"
+_CHECKED = ["base_c", "prem_c", "bonus_c", "transport_c", "site_c", "gross_c", "health_c",
+            "pension_c", "sol_c", "garnish_c", "loans_c", "vol_c", "total_c", "garnish_net_c",
+            "loans_net_c", "total_net_c", "gross_c - total_net_c"]
+
+
+def settlement_sql(period: str | None = "2026-Q1-MAY", extra_filter: str = "") -> str:
+    """Active employees' components and first error for one period, or every time-clock period."""
+    periods = (f"SELECT '{period}' AS id_quincena" if period
+               else "SELECT DISTINCT id_quincena FROM work_hours")
+    components = PAYROLL_COMPONENTS_SQL.replace("SELECT '2026-Q1-MAY' AS id_quincena", periods)
+    checks = " AND ".join(_FITS.format(x) for x in _CHECKED)
+    return (f"WITH components AS ({components})\n"
+            f"SELECT c.*, CASE WHEN c.sc IS NULL THEN 'SALARIO_NULO' "
+            f"WHEN NOT ({checks}) THEN 'DESBORDE' END AS error "
+            f"FROM components c JOIN pay_employees p ON p.id_empleado = c.id_empleado "
+            f"WHERE p.estado = 'ACTIVO'{extra_filter}")
+
+
+_EVERY_PERIOD = settlement_sql(None)
+REFERENCE_SQL["pay_settle_backfill"] = (
+    f"WITH run AS ({_EVERY_PERIOD})\nSELECT id_empleado, id_quincena, "
+    f"{_cents_money('gross_c')} AS bruto, {_cents_money('total_net_c')} AS total_deducciones, "
+    f"{_cents_money('gross_c - total_net_c')} AS neto FROM run WHERE error IS NULL")
+REFERENCE_SQL["pay_period_costs"] = (
+    f"WITH run AS ({_EVERY_PERIOD})\nSELECT id_quincena, "
+    f"CAST(count(*) FILTER (WHERE error IS NULL) AS BIGINT) AS n_settled, "
+    f"CAST(count(*) FILTER (WHERE error IS NOT NULL) AS BIGINT) AS n_rejected, "
+    f"{_cents_money('sum(gross_c) FILTER (WHERE error IS NULL)', 'DECIMAL(22,2)')} AS total_gross, "
+    f"{_cents_money('sum(total_net_c) FILTER (WHERE error IS NULL)', 'DECIMAL(22,2)')} AS total_deductions, "
+    f"{_cents_money('sum(gross_c - total_net_c) FILTER (WHERE error IS NULL)', 'DECIMAL(22,2)')} AS total_net "
+    f"FROM run GROUP BY id_quincena")

@@ -1,5 +1,5 @@
--- Half-month pay components of every employee for period 2026-Q1-MAY at 2026-06-30,
--- in integer cents.  hu(x, d) below is written out as
+-- Half-month pay components of every employee for each period in `periods`
+-- (2026-Q1-MAY unless replaced) at 2026-06-30, in integer cents.  hu(x, d) below is written out as
 -- sign(x) * ((2*abs(x) + d) // (2*d)): division by d > 0 rounded half away from zero.
 WITH prm AS (
     SELECT
@@ -16,13 +16,15 @@ WITH prm AS (
         max(CASE WHEN cod_parametro = 'BONO_CLIMA_SMA' THEN CAST(valor_numerico * 100 AS HUGEINT) END) AS clima,
         max(CASE WHEN cod_parametro = 'APORTE_VOL_BOG' THEN CAST(valor_numerico * 100 AS HUGEINT) END) AS vol
     FROM pay_parameters),
+periods AS (SELECT '2026-Q1-MAY' AS id_quincena),
 hrs AS (
-    SELECT id_empleado,
+    SELECT id_empleado, id_quincena,
            sum(CASE WHEN tipo_hora = 'NORMAL' THEN cantidad_horas END) AS n_h,
            sum(CASE WHEN tipo_hora = 'NOCTURNA' THEN cantidad_horas END) AS night_h,
            sum(CASE WHEN tipo_hora = 'DOMINICAL' THEN cantidad_horas END) AS sun_h,
            sum(CASE WHEN tipo_hora = 'NOCTURNA_DOM' THEN cantidad_horas END) AS sn_h
-    FROM work_hours WHERE id_quincena = '2026-Q1-MAY' GROUP BY id_empleado),
+    FROM work_hours WHERE id_quincena IN (SELECT id_quincena FROM periods)
+    GROUP BY id_empleado, id_quincena),
 san AS (
     SELECT id_empleado, count(*) AS recent FROM sanctions
     WHERE fecha_sancion >= DATE '2025-12-31' GROUP BY id_empleado),
@@ -33,7 +35,7 @@ lib AS (
     SELECT id_empleado, sum(CAST(cuota_mensual * 100 AS HUGEINT)) AS cuota FROM loans
     WHERE estado = 'ACTIVA' GROUP BY id_empleado),
 e AS (
-    SELECT p.id_empleado, p.nombre, p.tipo_contrato AS k, p.cod_sede, p.acepta_aporte_vol,
+    SELECT p.id_empleado, q.id_quincena, p.nombre, p.tipo_contrato AS k, p.cod_sede, p.acepta_aporte_vol,
            CAST(p.salario_base * 100 AS HUGEINT) AS sc,
            coalesce(h.n_h, 0) AS n_hours, coalesce(h.night_h, 0) AS night_hours,
            coalesce(h.sun_h, 0) AS sunday_hours, coalesce(h.sn_h, 0) AS sunday_night_hours,
@@ -49,7 +51,8 @@ e AS (
            coalesce(s.recent, 0) AS recent, coalesce(g.pct, 0) AS gpct, coalesce(l.cuota, 0) AS cuota,
            prm.*
     FROM pay_employees p
-    LEFT JOIN hrs h ON h.id_empleado = p.id_empleado
+    CROSS JOIN periods q
+    LEFT JOIN hrs h ON h.id_empleado = p.id_empleado AND h.id_quincena = q.id_quincena
     LEFT JOIN san s ON s.id_empleado = p.id_empleado
     LEFT JOIN gar g ON g.id_empleado = p.id_empleado
     LEFT JOIN lib l ON l.id_empleado = p.id_empleado
