@@ -291,3 +291,12 @@ REFERENCE_SQL["pay_period_costs"] = (
     f"{_cents_money('sum(total_net_c) FILTER (WHERE error IS NULL)', 'DECIMAL(22,2)')} AS total_deductions, "
     f"{_cents_money('sum(gross_c - total_net_c) FILTER (WHERE error IS NULL)', 'DECIMAL(22,2)')} AS total_net "
     f"FROM run GROUP BY id_quincena")
+
+# Audit rows of the published policy-1 run in id order (ids dense in employee
+# order), money and time as text.
+REFERENCE_SQL["adjust_audit_report"] = (
+    f"{_POLICY_1_AUDIT}, numbered AS (SELECT *, row_number() OVER (ORDER BY employee_id) AS aid "
+    f"FROM audit)\nSELECT CAST(aid AS BIGINT) AS position, CAST(aid AS BIGINT) AS audit_id, "
+    f"employee_id, {_RULE} AS rule_applied, {_money_text('sc')} AS salary_before_text, "
+    f"{_money_text('new_sc')} AS salary_after_text, 'PAYROLL_ADMIN' AS executed_by, "
+    f"'2026-06-30 12:00:00' AS executed_at_text FROM numbered")
