@@ -390,8 +390,11 @@ def validate_caps(changes: DataFrame, audit: DataFrame, policy: Policy = POLICY_
     ``scope="changed"`` checks only the audited employees.  The mean is always
     taken over the whole candidate department.
     """
-    candidate = changes.select("employee_id", "department_id", "salary_before", "salary")
-    stats = department_stats(candidate.filter(F.col("department_id").isNotNull()))
+    # Employees without a department are never checked; dropping them first
+    # keeps their NULL key out of every shuffle below.
+    candidate = (changes.filter(F.col("department_id").isNotNull())
+                 .select("employee_id", "department_id", "salary_before", "salary"))
+    stats = department_stats(candidate)
     touched = audit.select("department_id").distinct()
     if scope == "department":
         rows = candidate.join(touched, "department_id", "left_semi")

@@ -518,7 +518,9 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
     """
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
     ledger = read_ledger(spark, ledger_path)
-    done = ledger.select("id_empleado", "id_quincena")
+    # Only the periods being settled matter; the ledger is partitioned by
+    # period, so this reads those partitions and not the whole history.
+    done = ledger.filter(F.col("id_quincena").isin(periods)).select("id_empleado", "id_quincena")
     todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
     batch = compute_pay(pay, todo, periods, params, as_of)
     batch.write.mode("errorifexists").parquet(f"{work_path}/batch")
