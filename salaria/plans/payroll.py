@@ -47,6 +47,7 @@ WIDE = "decimal(30,2)"
 TOTAL = "decimal(22,2)"
 HOURS = "decimal(17,2)"
 MONEY_LIMIT = Decimal("10000000000")  # first value that no longer fits decimal(12,2)
+PERIOD_FILTER_LIMIT = 1000  # most period labels a request batch may name for ledger pruning
 
 # The twelve parameter codes a run needs, each exactly once.
 PARAMETER_CODES = [
@@ -579,7 +580,15 @@ def settle_requests(spark: SparkSession, pay: PayTables, requests: DataFrame, le
     Returns the settlement run and the failed requests with their error codes.
     """
     params = load_parameters(pay.parameters)
-    checked = validate_requests(requests, pay, read_ledger(spark, ledger_path))
+    ledger = read_ledger(spark, ledger_path)
+    # A request batch names few periods: reading only their ledger partitions
+    # keeps validation off the rest of the settlement history.  A batch naming
+    # more labels than PERIOD_FILTER_LIMIT is checked against the whole ledger.
+    asked = [r[0] for r in requests.select("id_quincena").distinct()
+             .limit(PERIOD_FILTER_LIMIT + 1).collect()]
+    if len(asked) <= PERIOD_FILTER_LIMIT:
+        ledger = ledger.filter(F.col("id_quincena").isin([p for p in asked if p is not None]))
+    checked = validate_requests(requests, pay, ledger)
     checked.write.mode("errorifexists").parquet(f"{work_path}/requests")
     checked = spark.read.parquet(f"{work_path}/requests")
     valid = checked.filter(F.col("error_code").isNull()).select("id_empleado", "id_quincena")
