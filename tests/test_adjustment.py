@@ -130,3 +130,13 @@ def test_reports(spark, scratch):
     assert impacted[1].increment == D("280.00") and impacted[1].pct_increase == D("7.00")
     empty = A.cost_summary(audit.limit(0)).first()
     assert empty.n_changes == 0 and empty.total_before is None
+
+
+def test_adjust_policy_fetches_exactly_one_variant(spark):
+    policies = A.policy_frame(spark)
+    assert A.adjust_policy(policies, 3) == A.POLICY_3
+    assert A.adjust_policy(policies, 1).max_salary_vs_avg_pct == D("500")
+    with pytest.raises(ValueError, match="found 0"):
+        A.adjust_policy(policies, 7)
+    with pytest.raises(ValueError, match="found 2"):
+        A.adjust_policy(policies.unionByName(policies.filter("variant_id = 3")), 3)
