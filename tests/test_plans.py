@@ -1,5 +1,8 @@
 """Plan shape: no Python evaluation, no cartesian product, filters reach the scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from salaria.plans import adjustment, documents, hr, payroll
@@ -9,8 +12,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [adjustment.diagnose_job, adjustment.preview_job,
-                                 payroll.net_job, hr.salary_rank_job, documents.group_sum_job])
+def _formatted(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("job", [adjustment.diagnose_job, adjustment.decide_job,
+                                 adjustment.preview_job, adjustment.department_caps_job,
+                                 payroll.net_job, payroll.social_security_job,
+                                 payroll.period_costs_job, hr.salary_rank_job, hr.random_pick_job,
+                                 documents.group_sum_job, documents.match_path_job,
+                                 documents.find_amenities_job, documents.elem_match_job])
 def test_no_python_or_cartesian(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -26,3 +40,8 @@ def test_period_filter_pushed_to_scan(spark, sf0001):
 def test_market_filter_pushed_to_scan(spark, sf0001):
     plan = _plan(documents.find_market_year_job(spark, sf0001))
     assert "address.market" in plan and "PushedFilters" in plan
+
+
+def test_path_match_pushed_to_scan(spark, sf0001):
+    plan = _formatted(documents.match_path_job(spark, sf0001))
+    assert "EqualTo(property_type,House)" in plan and "EqualTo(address.country,Colombia)" in plan
