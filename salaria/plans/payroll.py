@@ -555,7 +555,8 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
     detail = f"Periodos {', '.join(periods)}: {ok} liquidados, {errors} con error"
     _final_log_row(spark, final_id, user, run_at, "LIQUIDACION_MASIVA", detail, ok, errors,
                    total).write.mode("append").parquet(log_path)
-    written = read_ledger(spark, ledger_path).filter(F.col("id_liquidacion") >= first_ledger_id)
+    written = read_ledger(spark, ledger_path).filter(
+        F.col("id_quincena").isin(periods) & (F.col("id_liquidacion") >= first_ledger_id))
     rejects = batch.filter(F.col("error").isNotNull()).select("id_empleado", "id_quincena", "error")
     log = read_log(spark, log_path).filter(F.col("id_log") >= log_first)
     return SettlementRun(written.select(*LEDGER_COLUMNS), rejects, log, ok, errors, total)
