@@ -62,3 +62,13 @@ def test_array_predicates(spark):
 def test_listing_checks(spark):
     got = {(r._id, r.reason) for r in M.classify_listings(_listings(spark)).collect()}
     assert got == {("1", None), ("2", None), ("3", None), ("4", "DUPLICATE_ID")}
+
+
+def test_insert_batches_resumes_after_a_stop(spark, scratch):
+    players = M.parse_players(spark.createDataFrame(DOCS, T.PLAYER_DOCS))
+    target = f"{scratch}/collection"
+    # A stopped load left only lote 1 in the collection.
+    M.insert_batches(spark, players.filter("lote = 1"), target)
+    rows = M.insert_batches(spark, players, target).collect()
+    assert sorted(r.doc_id for r in rows) == [1, 2, 4]
+    assert sorted(r.lote for r in rows) == [1, 1, 2]
