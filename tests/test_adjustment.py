@@ -140,3 +140,14 @@ def test_adjust_policy_fetches_exactly_one_variant(spark):
         A.adjust_policy(policies, 7)
     with pytest.raises(ValueError, match="found 2"):
         A.adjust_policy(policies.unionByName(policies.filter("variant_id = 3")), 3)
+
+
+def test_validation_skips_employees_without_department(spark):
+    hr = _hr(spark, {10: ["4000", "4600", "4900", "5700", "5800"], None: ["100", None]})
+    changes = A.change_set(hr)
+    audit = A.audit_rows(changes, A.POLICY_3, "T", "U", A.RUN_AT)
+    for scope in ("department", "changed"):
+        rows = A.validate_caps(changes, audit, scope=scope).collect()
+        assert all(r.department_id == 10 for r in rows)
+        assert A.gate(A.validate_caps(changes, audit, scope=scope), audit).first().verdict == "ACEPTADO"
+    assert len(A.validate_caps(changes, audit).collect()) == 5
