@@ -186,3 +186,14 @@ def test_period_costs_agree_with_single_period(spark, sf001):
     assert row.n_settled == len(settled)
     assert row.total_net == sum(r.net for r in settled)
     assert row.total_gross == sum(r.gross for r in settled)
+
+
+def test_social_security_matches_deductions_for_every_contract(computed):
+    social = {r.id_empleado: r for r in P.social_security(computed).collect()}
+    deductions = {r.id_empleado: r for r in P.deductions(computed).collect()}
+    assert social.keys() == deductions.keys()
+    for k, r in social.items():
+        assert (r.gross, r.health, r.pension) == (
+            deductions[k].gross, deductions[k].health, deductions[k].pension)
+    contractors = [r for r in social.values() if r.tipo_contrato == "SERVICIOS" and r.gross]
+    assert contractors and all(r.health > 0 and r.pension > 0 for r in contractors)
