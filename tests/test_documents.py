@@ -72,3 +72,20 @@ def test_insert_batches_resumes_after_a_stop(spark, scratch):
     rows = M.insert_batches(spark, players, target).collect()
     assert sorted(r.doc_id for r in rows) == [1, 2, 4]
     assert sorted(r.lote for r in rows) == [1, 1, 2]
+
+
+def test_match_path_is_exact_equality_on_both_paths(spark):
+    def addr(country):
+        return {"street": "x", "market": "M", "country": country}
+
+    rows = [
+        ("1", "a", None, "House", addr("Colombia"), [], None, 0, D("1.00")),
+        ("2", "b", None, "house", addr("Colombia"), [], None, 0, D("1.00")),
+        ("3", "c", None, "House", addr("colombia "), [], None, 0, D("1.00")),
+        ("4", "d", None, "House", addr(None), [], None, 0, D("1.00")),
+        ("5", "e", None, "House", None, [], None, 0, D("1.00")),
+        ("6", "f", None, "Apartment", addr("Colombia"), [], None, 0, D("1.00")),
+    ]
+    listings = spark.createDataFrame(rows, T.LISTINGS)
+    got = M.match_path(listings, property_type="House", address__country="Colombia")
+    assert [r["_id"] for r in got.collect()] == ["1"]
