@@ -3,9 +3,10 @@
 Documents are sets of word shingles.  The minima of many universal hash functions
 over a set form its signature; equal runs of minima (bands) bring similar documents
 into the same bucket.  Within a bucket every document is compared with the smallest
-one, first by signature and then by the full sets, and confirmed links are joined
-into groups.  Only where a bucket still holds several groups are their members
-compared with one another, so a bucket of thousands of copies costs as much as its rows.
+one, first by a finer signature and then by the full sets, and confirmed links are
+joined into groups.  Only where a bucket still holds several groups are members of
+different groups compared with one another, so a bucket of thousands of copies costs
+about as much as its rows.
 
 Documents with equal sets are one node throughout.
 """
@@ -30,10 +31,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: 25 bands of 4 minima miss a pair at similarity 0.8 about twice in a million.
 BANDS, ROWS = 25, 4
-#: Signatures agreeing less are not worth reading the sets: five deviations under 0.8.
-SIGNATURE_FLOOR = 0.6
+#: The fine signature holds one byte of this many minima.  Its share of equal bytes
+#: strays from the similarity by 0.018 or so; pairs four times that below 0.8 are dropped.
+FINE = 512
+FINE_FLOOR = 0.73
 #: Most members of a bucket that are compared with one another in one task.
-TILE_ROWS = 1024
+TILE_ROWS = 512
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -59,109 +62,116 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-@lru_cache(maxsize=1)
-def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
-    """Factors and offsets of the universal hash functions x -> (a x + b) >> 32, from a fixed seed."""
-    draws = np.random.default_rng(20).integers(0, 1 << 63, (2, BANDS * ROWS), np.int64)
+@lru_cache(maxsize=2)
+def _hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets of universal hash functions x -> (a x + b) >> 32, from a fixed seed."""
+    draws = np.random.default_rng(count).integers(0, 1 << 63, (2, count, 1), np.int64)
     return draws[0].astype(np.uint64) * np.uint64(2) + np.uint64(1), draws[1].astype(np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minimum of each hash function over a set that is not empty."""
-    factors, offsets = _hash_functions()
-    out = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(shingles), 2048):
-        part = shingles[start:start + 2048]
-        hashed = part[None, :] * factors[:, None]
-        hashed += offsets[:, None]
-        # The high half decides the order, so minima of whole products will do.
-        np.minimum(out, (hashed.min(axis=1) >> np.uint64(32)).astype(np.uint32), out=out)
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The minimum of each of ``count`` hash functions over a set that is not empty."""
+    factors, offsets = _hash_functions(count)
+    out = np.full(count, 0xFFFFFFFF, np.uint64)
+    for start in range(0, len(shingles), 1024):
+        hashed = shingles[None, start:start + 1024] * factors
+        hashed += offsets
+        # The high half decides the order, so it can be taken after the minimum.
+        np.minimum(out, hashed.min(axis=1) >> np.uint64(32), out=out)
     return out
 
 
+def buckets(shingles: np.ndarray) -> np.ndarray:
+    """One 64-bit bucket per band: its minima and its number, hashed."""
+    rows = minima(shingles, BANDS * ROWS).reshape(BANDS, ROWS)
+    out = np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX
+    for row in range(ROWS):
+        out = (out ^ rows[:, row]) * _MIX
+        out ^= out >> np.uint64(29)
+    return out.view(np.int64)
+
+
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signatures = [], [], []
-            for text in batch.column(1):
-                shingles = shingle_set(text.as_py(), words)
-                sizes.append(len(shingles))
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                               if len(shingles) else None)
-                signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+            sets = (shingle_set(text.as_py(), words) for text in batch.column(1))
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), buckets(s))
+                    if len(s) else (0, None, None) for s in sets]
+            sizes, digests, found = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(signatures, pa.binary())], ["id", "set_id", "n_shingles", "signature"])
+                 pa.array(found, pa.list_(pa.int64()))], ["id", "set_id", "n_shingles", "buckets"])
     return run
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and band: the band's minima and its number, hashed."""
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)
-        minima = minima.reshape(-1, BANDS, ROWS).astype(np.uint64)
-        bucket = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), minima.shape[:2]) * _MIX
-        for row in range(ROWS):
-            bucket = (bucket ^ minima[:, :, row]) * _MIX
-            bucket ^= bucket >> np.uint64(29)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids, BANDS)), pa.array(bucket.ravel().view(np.int64))],
-            ["id", "bucket"])
+def _close_up(words: int):
+    """Add the fine signature and all buckets to documents that may have near-copies."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([minima(s, FINE).astype(np.uint8).tobytes()
+                                           if len(s) else bytes(FINE) for s in sets], pa.binary()),
+                 pa.array([buckets(s).tobytes() if len(s) else bytes(8 * BANDS)
+                           for s in sets], pa.binary())], ["id", "text", "fine", "buckets"])
+    return run
+
+
+def _matrix(column, dtype: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
 
 
 def _confirm(words: int):
-    """Compare the full sets of two texts; a set just built is kept for the next row."""
+    """Pairs whose fine signatures agree and whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Many rows share a bucket's smallest document; its set is kept for the next row.
         build = lru_cache(maxsize=64)(lambda text: shingle_set(text, words))
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = build(left.as_py()), build(right.as_py())
+            agreeing = (_matrix(batch.column(4), np.uint8, FINE)
+                        == _matrix(batch.column(5), np.uint8, FINE)).mean(axis=1)
+            keep = np.zeros(batch.num_rows, bool)
+            for row in np.flatnonzero(agreeing >= FINE_FLOOR):
+                a, b = (build(batch.column(c)[row].as_py()) for c in (2, 3))
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared))
+                keep[row] = 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                [batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
     return run
 
 
-def _similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures share enough minima."""
-    for batch in batches:
-        own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
-                      .reshape(-1, BANDS * ROWS) for c in (2, 3))
-        keep = (own == other).mean(axis=1) >= SIGNATURE_FLOOR
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
-
-
-def _links(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Those of the distinct pairs (``a``, ``b``) whose full sets are similar enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(named, "id", "left_semi").dropDuplicates(["id", "text"]).checkpoint()
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+def _links(pairs: DataFrame, near: DataFrame, words: int) -> DataFrame:
+    """Those of the distinct pairs (``a``, ``b``) whose documents are similar enough."""
+    left, right = (near.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"),
+                               F.col("fine").alias(f"fine_{n}")) for n in ("a", "b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .select("a", "b", "text_a", "text_b", "fine_a", "fine_b")
             .mapInArrow(_confirm(words), "a long, b long").checkpoint())
 
 
 def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of one bucket tile that lie in different groups and have similar signatures.
 
-    Rows arrive sorted by bucket and tile; ``visitor`` rows are compared with all rows
-    of the tile, residents only with visitors.
+    Rows arrive sorted by bucket and tile.  Visitors are compared with the tile's
+    residents, and in the first tile also with one another.  A pair that shares several
+    buckets is reported for the first of them only.
     """
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
-        visits = rows["visitor"].to_numpy(zero_copy_only=False)
-        minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32)
-        minima = minima.reshape(len(ids), -1)
-        found = [(ids[i], ids[j]) for i in np.flatnonzero(visits)
-                 for j in np.flatnonzero((groups != groups[i]) & (
-                     (minima == minima[i]).mean(axis=1) >= SIGNATURE_FLOOR))]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        visits = rows["visitor"].to_numpy()
+        fine = _matrix(rows["fine"], np.uint8, FINE)
+        places = _matrix(rows["buckets"], np.int64, BANDS)
+        earlier = places[:, :int(np.argmax(places[0] == rows["bucket"][0].as_py()))]
+        partners = ~visits if rows["tile"][0].as_py() else np.ones(len(ids), bool)
+        found = [np.empty((0, 2), np.int64)]
+        for i in np.flatnonzero(visits):
+            others = np.flatnonzero(partners & (groups != groups[i]) & (~visits | (ids < ids[i])))
+            others = others[(fine[others] == fine[i]).mean(axis=1) >= FINE_FLOOR]
+            others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+            found.append(np.stack([np.full(len(others), ids[i]), ids[others]], axis=1))
+        both = np.concatenate(found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            [pa.array(both.max(axis=1, initial=-1 << 63)),
+             pa.array(both.min(axis=1, initial=(1 << 63) - 1))], ["a", "b"])
 
     held: pa.Table | None = None
     for batch in batches:
@@ -176,7 +186,7 @@ def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pairs(held)
 
 
-def _open_pairs(members: DataFrame, signatures: DataFrame, components: DataFrame,
+def _open_pairs(members: DataFrame, near: DataFrame, components: DataFrame,
                 tested: DataFrame) -> DataFrame:
     """Pairs in one bucket but not yet in one group that were never compared.
 
@@ -184,21 +194,23 @@ def _open_pairs(members: DataFrame, signatures: DataFrame, components: DataFrame
     group's members stay in theirs.  Work grows with the members left over, not with
     the square of the bucket.
     """
-    # ``buckets`` is stored before it is joined: Spark splits a hot bucket only between
+    # ``mixed`` is stored before it is joined: Spark splits a hot bucket only between
     # two plain shuffles.
-    grouped = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    buckets = grouped.groupBy("bucket").agg(
+    grouped = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("component"))
+    mixed = grouped.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("component").alias("first"),
         F.max("component").alias("last")).where("size > 2 and first != last").checkpoint()
     tiles = F.ceil(F.col("size") / TILE_ROWS).cast("int")
     visitor = F.col("component") != F.col("first")
-    placed = (grouped.join(buckets, "bucket").join(signatures, "id").select(
-        "bucket", "id", "component", "signature", visitor.alias("visitor"),
-        F.explode(F.when(visitor, F.sequence(F.lit(0), tiles - 1)).otherwise(
-            F.array(F.pmod(F.xxhash64("id"), tiles).cast("int")))).alias("tile")))
+    placed = (grouped.join(mixed, "bucket")
+              .withColumn("visitor", visitor)
+              .withColumn("tile", F.explode(F.when(visitor, F.sequence(F.lit(0), tiles - 1))
+                                            .otherwise(F.array(F.pmod(F.xxhash64("id"), tiles)
+                                                               .cast("int")))))
+              .join(near.select("id", "fine", "buckets"), "id"))
     return (placed.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-            .select("bucket", "tile", "id", "component", "visitor", "signature")
+            .select("bucket", "tile", "id", "component", "visitor", "fine", "buckets")
             .mapInArrow(_across_groups, "a long, b long").distinct()
             .join(tested, ["a", "b"], "left_anti"))
 
@@ -217,36 +229,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     work = new_run_dir(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     (texts.mapInArrow(_sketch(shingle_words),
-                      "id long, set_id binary, n_shingles long, signature binary")
+                      "id long, set_id binary, n_shingles long, buckets array<long>")
      .write.parquet(f"{work}/sketches"))
     sketches = spark.read.parquet(f"{work}/sketches")
 
     # Equal sets become one node, the smallest id among them.
     sets = sketches.where("set_id is not null and id is not null").groupBy("set_id").agg(
         F.min("id").alias("node")).checkpoint()
-    signatures = (sketches.join(sets.withColumnRenamed("node", "id"), ["set_id", "id"], "left_semi")
-                  .dropDuplicates(["set_id", "id"]).select("id", "signature"))
-    signatures.write.parquet(f"{work}/signatures")
-    signatures = spark.read.parquet(f"{work}/signatures")
-    signatures.mapInArrow(_bands, "id long, bucket long").write.parquet(f"{work}/bands")
+    (sketches.join(sets.withColumnRenamed("node", "id"), ["set_id", "id"], "left_semi")
+     .select("id", F.explode("buckets").alias("bucket")).distinct()
+     .write.parquet(f"{work}/bands"))
     bands = spark.read.parquet(f"{work}/bands")
     # Stored before it is joined: Spark splits a hot bucket only between two plain shuffles.
     shared = bands.groupBy("bucket").agg(
         F.min("id").alias("center"), F.count("*").alias("size")).where("size > 1").checkpoint()
     members = bands.join(shared, "bucket").select("bucket", "id", "center").checkpoint()
 
-    own = signatures.select(F.col("id").alias("a"), F.col("signature").alias("own"))
-    other = signatures.select(F.col("id").alias("b"), F.col("signature").alias("other"))
-    proposed = (members.where("id != center")
-                .select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-                .join(own, "a").join(other, "b").select("a", "b", "own", "other")
-                .mapInArrow(_similar_signatures, "a long, b long").distinct().checkpoint())
-    links = _links(proposed, texts, shingle_words)
+    # Whole texts are read again only for documents that share a bucket.
+    (texts.join(members.select("id").distinct(), "id", "left_semi")
+     .dropDuplicates(["id", "text"])
+     .mapInArrow(_close_up(shingle_words), "id long, text string, fine binary, buckets binary")
+     .write.parquet(f"{work}/near"))
+    near = spark.read.parquet(f"{work}/near")
+    proposed = members.where("id != center").select(
+        F.col("id").alias("a"), F.col("center").alias("b")).distinct().checkpoint()
+    links = _links(proposed, near, shingle_words)
     components = connected_components(links, "a", "b").checkpoint()
 
-    more = _open_pairs(members, signatures, components, proposed).checkpoint()
+    more = _open_pairs(members, near, components, proposed).checkpoint()
     if not more.isEmpty():
-        links = links.unionByName(_links(more, texts, shingle_words))
+        links = links.unionByName(_links(more, near, shingle_words))
         components = connected_components(links, "a", "b").checkpoint()
 
     of_set = (sets.join(components, "node", "left")
