@@ -10,17 +10,18 @@ search needs only the noisy best of whole branches: it follows the best branch t
 end, splits off the branches passed on the way, each bounded by its parent's value, and
 goes on with the best of those.  This is A* search with an exact heuristic.
 
-Pieces hold blanks only at their start, so a text's lattice is a chain of lattices of its
-words.  What can follow depends only on the rest of the word; states are therefore
-shared by all words with the same ending.
+Pieces hold blanks only at their start and never line ends, so a text's lattice is a chain
+of lattices of its words.  Each distinct ending of a word is laid out once.  Draws come from a hash of the row's key, the
+word's place and the step, so many texts can be walked at a time and a repeated task
+draws the same.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,17 +35,40 @@ from salaria.llm.corpus import read_corpus
 
 SAMPLES = 2
 BLANK = "▁"
-#: Endings up to this length are shared between words; longer ones are built each time.
-SHARED_CHARS = 40
+#: Below 1, long pieces lose some of their lead and samples differ more.
+SHARPNESS = 0.3
 #: The lattice is emptied when it holds more states than this.
-MOST_STATES = 600_000
-#: Probabilities are whole multiples of 2**-32, so draws repeat exactly on any machine.
+MOST_STATES = 1_500_000
+#: Texts walked at a time.
+GROUP_TEXTS = 512
+#: Probabilities are whole multiples of 2**-32; less likely edges are never taken.
 _UNITS = 1 << 32
-_WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+_MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_STEP, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
+#: Endings up to this length are shared between words.
+SHARED_CHARS = 48
+_WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
 SAMPLE_TYPE = "array<struct<ids:binary,log_probability:double,log_inclusion:double>>"
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+def _extended(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Hashes of strings with one more character."""
+    hashes = (hashes ^ (chars + np.uint64(1))) * _STEP
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _draws(keys: np.ndarray) -> np.ndarray:
+    """32 well-mixed bits per 64-bit key."""
+    keys = (keys ^ (keys >> np.uint64(30))) * _MIX[0]
+    keys = (keys ^ (keys >> np.uint64(27))) * _MIX[1]
+    return ((keys ^ (keys >> np.uint64(31))) >> np.uint64(32)).astype(np.int64)
+
+
 class Pieces:
     """Log-probability and bytes of every piece of a model.
 
@@ -67,11 +91,24 @@ class Pieces:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                if BLANK in piece.lstrip(BLANK):
-                    raise ValueError(f"piece {i} holds a blank inside: words are not independent")
-                self.weights[piece] = (-math.log(2 - model.get_score(i)), i)
+                if BLANK in piece.lstrip(BLANK) or "\n" in piece:
+                    raise ValueError(f"piece {i} spans two words: words are not independent")
+                self.weights[piece] = (-SHARPNESS * math.log(2 - model.get_score(i)), i)
                 self.bytes_of.append(piece.replace(BLANK, " ").encode())
         self.longest = max(map(len, self.weights))
+        #: By length: sorted hashes of the pieces, their weights and their ids.
+        self.tables = []
+        for length in range(1, self.longest + 1):
+            own = [p for p in self.weights if len(p) == length]
+            hashes = np.zeros(len(own), np.uint64)
+            chars = _code_points("".join(own)).reshape(-1, length)
+            for place in range(length):
+                hashes = _extended(hashes, chars[:, place])
+            order = np.argsort(hashes)
+            # The largest possible hash closes each table, so every search ends inside it.
+            self.tables.append((np.append(hashes[order], np.uint64(2**64 - 1)),
+                                np.array([self.weights[p][0] for p in own], float)[order],
+                                np.array([self.weights[p][1] for p in own], np.int64)[order]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
@@ -81,11 +118,10 @@ class Pieces:
 
 
 class Lattice:
-    """States (rests of words) and their outgoing edges, in order of states.
+    """States are rests of words; their edges are the pieces that can come next.
 
-    ``upto`` holds, per edge, its state times 2**32 plus the units of probability of this
-    and all earlier edges of the state; one search in it draws an edge.
-    State 0 is the end of a word.
+    State 0 is the end of every word.  A state's edges lie together from ``first`` on,
+    likeliest first; ``upto`` adds up their probabilities, in units.
     """
 
     def __init__(self, pieces: Pieces):
@@ -93,160 +129,245 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.known = {"": 0}
-        self.mass = [0.0]
-        self.first_edge = array("q", [0, 0])
-        self.upto, self.target, self.piece = array("q"), array("q"), array("q")
-        self.logs = array("d")
+        self.known: dict[str, int] = {"": 0}
         self.spelled: list[str] = []
-
-    def state(self, word: str) -> int:
-        """The state before ``word``, made with all states after it where they are new."""
-        found = self.known.get(word)
-        if found is not None:
-            return found
-        weights, longest, size = self.pieces.weights, self.pieces.longest, len(word)
-        start = size
-        while start and size - start < SHARED_CHARS and word[start - 1:] in self.known:
-            start -= 1
-        after = [self.known[word[i:]] for i in range(start, min(size, start + longest) + 1)]
-        for at in range(start - 1, -1, -1):
-            edges = []
-            for length in range(1, min(longest, size - at) + 1):
-                own = weights.get(word[at:at + length])
-                if own:
-                    target = after[length - 1]
-                    edges.append((own[0] + self.mass[target], own[0], target, own[1]))
-            if word[at] not in weights:
-                # A character without a piece of its own is spelled in bytes.
-                self.spelled.append(word[at])
-                cost = -10.0 * len(word[at].encode("utf-8", "surrogatepass"))
-                edges.append((cost + self.mass[after[0]], cost, after[0], -len(self.spelled)))
-            after.insert(0, self._add(edges))
-            del after[longest + 1:]
-            if size - at <= SHARED_CHARS:
-                self.known[word[at:]] = after[0]
-        return after[0]
-
-    def _add(self, edges: list[tuple[float, float, int, int]]) -> int:
-        state = len(self.mass)
-        top = max(e[0] for e in edges)
-        total = sum(math.exp(e[0] - top) for e in edges)
-        self.mass.append(top + math.log(total))
-        units = [max(1, int(math.exp(e[0] - top) / total * _UNITS)) for e in edges]
-        units[units.index(max(units))] += _UNITS - sum(units)
-        upto = state * _UNITS
-        for own, (_, _, target, piece) in zip(units, edges, strict=True):
-            upto += own
-            self.upto.append(upto)
-            self.target.append(target)
-            self.piece.append(piece)
-            self.logs.append(math.log(own / _UNITS))
-        self.first_edge.append(len(self.upto))
-        return state
-
-    def arrays(self) -> tuple[np.ndarray, ...]:
-        """Copies of ``upto``, ``target`` and ``logs`` that stay valid while states are added."""
-        return (np.array(self.upto, np.int64), np.array(self.target, np.int64),
-                np.array(self.logs, np.float64))
+        self.first = np.zeros(2, np.int64)
+        self.upto, self.target, self.piece = (np.empty(0, np.int64) for _ in range(3))
+        self.logs, self.mass = np.empty(0), np.zeros(1)
+
+    def _number(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """States of all places in the words, each word's end included, and which are new."""
+        known, count = self.known, len(self.mass)
+        states, new = [], []
+        for word in words:
+            size, at = len(word), 0
+            while (rest := known.get(word[at:] if at == 0 or size - at <= SHARED_CHARS else None)
+                   ) is None:
+                if at == 0 or size - at <= SHARED_CHARS:
+                    known[word[at:]] = count
+                new.append(len(states))
+                states.append(count)
+                count, at = count + 1, at + 1
+            states.append(rest)
+            states += [known[word[i:]] for i in range(at + 1, size + 1)]
+        return np.array(states, np.int64), np.array(new, np.int64)
+
+    def add(self, words: list[str]) -> None:
+        """Lay out new words, all at once."""
+        states, places = self._number(words)
+        chars = _code_points("\0".join(words) + "\0")
+        ends = np.flatnonzero(states == 0)
+        rest = ends[np.searchsorted(ends, places)] - places
+        new = np.arange(len(places))
+        sources, lengths, weights, pieces = [], [], [], []
+        at, hashes = new, np.zeros(len(new), np.uint64)
+        for size, (known, costs, ids) in enumerate(self.pieces.tables, 1):
+            fits = rest[at] >= size
+            at, hashes = at[fits], _extended(hashes[fits], chars[places[at[fits]] + size - 1])
+            found = np.searchsorted(known[:-1], hashes)
+            hit = known[found] == hashes
+            if size == 1 and not hit.all():
+                lone = at[~hit]
+                texts = [chr(c) for c in chars[places[lone]].tolist()]
+                sources.append(lone)
+                lengths.append(np.ones(len(lone), np.int64))
+                weights.append(np.array([-10.0 * SHARPNESS * len(t.encode("utf-8", "surrogatepass"))
+                                         for t in texts]))
+                pieces.append(np.array([self._in_bytes(t) for t in texts]))
+            sources.append(at[hit])
+            lengths.append(np.full(len(sources[-1]), size))
+            weights.append(costs[found[hit]])
+            pieces.append(ids[found[hit]])
+        source, length, weight, piece = map(np.concatenate, (sources, lengths, weights, pieces))
+        target = states[places[source] + length]
+        share = self._shares(source, target, weight, rest)
+
+        order = np.lexsort((-share, source))
+        source, units = source[order], (share[order] * _UNITS).astype(np.int64)
+        first = np.searchsorted(source, new)
+        units[first] += _UNITS - np.add.reduceat(units, first)
+        edges = len(self.upto)
+        self.first = np.concatenate([self.first[:-1], edges + first, [edges + len(source)]])
+        self.upto = np.concatenate([self.upto, np.cumsum(units) - source * _UNITS])
+        self.target = np.concatenate([self.target, target[order]])
+        self.piece = np.concatenate([self.piece, piece[order]])
+        with np.errstate(divide="ignore"):
+            self.logs = np.concatenate([self.logs, np.log(units / _UNITS)])
+
+    def _in_bytes(self, char: str) -> int:
+        """The id of a one-byte character, or a negative number naming a longer one."""
+        if char < "\x80":
+            return self.pieces.byte_ids[ord(char)]
+        self.spelled.append(char)
+        return -len(self.spelled)
+
+    def _shares(self, source: np.ndarray, target: np.ndarray, weight: np.ndarray,
+                rest: np.ndarray) -> np.ndarray:
+        """Each edge's share of its state's total probability, from the words' ends backwards."""
+        base = len(self.mass)
+        mass = np.concatenate([self.mass, np.zeros(len(rest))])
+        order = np.lexsort((source, rest[source]))
+        own, to, cost = source[order], target[order], weight[order]
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        levels = rest[own[starts]]
+        cuts = np.flatnonzero(np.diff(levels, prepend=-1, append=-1))
+        bounds = np.append(starts, len(own))
+        value = np.empty(len(own))
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            begin, end = bounds[low], bounds[high]
+            here = cost[begin:end] + mass[to[begin:end]]
+            groups = starts[low:high] - begin
+            top = np.maximum.reduceat(here, groups)
+            spread = np.repeat(top, np.diff(bounds[low:high + 1]))
+            mass[base + own[starts[low:high]]] = top + np.log(
+                np.add.reduceat(np.exp(here - spread), groups))
+            value[begin:end] = here
+        self.mass = mass
+        share = np.empty(len(own))
+        share[order] = np.exp(value - mass[base + own])
+        return share
+
+
+class _Search:
+    """Branches and finished paths of one text."""
+
+    def __init__(self, starts: np.ndarray, seed: int):
+        self.starts, self.seed, self.turn = starts, seed, 0
+        none = np.empty(0, np.int64)
+        noise = -math.log(-math.log((int(self.draw(1)[0]) + 0.5) / _UNITS))
+        # A branch: minus its noisy best, a serial number, the path so far with each edge's
+        # word, and the edges not to take next.
+        self.branches = [(-noise, 0, none, none, ())]
+        self.found: list[tuple[np.ndarray, float]] = []
+
+    def draw(self, count: int) -> np.ndarray:
+        self.turn += 1
+        key = np.uint64(self.seed ^ (self.turn * int(_MIX[1]) % 2**64))
+        return _draws(key + np.arange(1, count + 1, dtype=np.uint64) * _STEP)
 
 
 class Sampler:
-    """Draws segmentations over a lattice; arrays are renewed when it has grown."""
+    """Draws segmentations of many texts over one lattice."""
 
     def __init__(self, pieces: Pieces):
         self.lattice = Lattice(pieces)
-        self.upto, self.target, self.logs = self.lattice.arrays()
 
     def prepare(self, texts: list[str]) -> list[np.ndarray]:
         """The states before each word of each text."""
-        if len(self.lattice.mass) > MOST_STATES:
+        split = [_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        if len(self.lattice.first) > MOST_STATES:
             self.lattice.clear()
-        known, state = self.lattice.known, self.lattice.state
-        out = []
-        for text in texts:
-            words = _WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
-            out.append(np.array([known[w] if w in known else state(w) for w in words], np.int64))
-        if len(self.upto) != len(self.lattice.upto) or not len(self.upto):
-            self.upto, self.target, self.logs = self.lattice.arrays()
-        return out
-
-    def _walk(self, states: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Random edges from each state to its word's end: edges in text order, and their word."""
-        edges, words = [], []
-        word = np.arange(len(states))
-        while len(word):
-            taken = np.searchsorted(
-                self.upto, states * _UNITS + draw.integers(0, _UNITS, len(states)), "right")
-            edges.append(taken)
-            words.append(word)
-            states = self.target[taken]
-            going = states > 0
-            states, word = states[going], word[going]
+        new = set().union(*split) - self.lattice.known.keys()
+        if new:
+            self.lattice.add(list(new))
+        known = self.lattice.known
+        return [np.array([known[w] for w in words], np.int64) for words in split]
+
+    def _walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random edges from each state to its word's end, in order, and whose they are."""
+        own = self.lattice
+        edges, walkers, walker = [], [], np.arange(len(states))
+        while len(walker):
+            keys = keys + _STEP
+            drawn, edge = _draws(keys), own.first[states]
+            behind = np.flatnonzero(own.upto[edge] <= drawn)
+            while len(behind):
+                edge[behind] += 1
+                behind = behind[own.upto[edge[behind]] <= drawn[behind]]
+            edges.append(edge)
+            walkers.append(walker)
+            states = own.target[edge]
+            going = np.flatnonzero(states)
+            states, walker, keys = states[going], walker[going], keys[going]
         if not edges:
-            return np.empty(0, np.int64), word
-        of_word = np.concatenate(words)
-        order = np.argsort(of_word, kind="stable")
-        return np.concatenate(edges)[order], of_word[order]
+            return walker, walker
+        of_walker = np.concatenate(walkers)
+        order = np.argsort(of_walker, kind="stable")
+        return np.concatenate(edges)[order], of_walker[order]
 
-    def sample(self, starts: np.ndarray, count: int, seed: int) -> list[tuple]:
-        """(edges, log-probability, log-inclusion) of up to ``count`` distinct paths, best first.
+    def sample(self, starts: list[np.ndarray], count: int,
+               seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """Per text up to ``count`` distinct (edges, log-probability, log-inclusion), best first.
 
         A text with fewer segmentations gives all of them, each with inclusion 1.
         """
-        draw = np.random.Generator(np.random.SFC64(seed))
-        # A branch: minus its noisy best, then the path so far, and the edges not to take next.
-        branches = [(-draw.gumbel(), 0, np.empty(0, np.int64), np.empty(0, np.int64), ())]
-        found, serial = [], 0
-        while branches and len(found) < count:
-            best, _, edges, words, barred = heapq.heappop(branches)
-            kept = len(edges)
-            if barred:
-                edge, word = self._other_edge(barred, draw), int(barred[-1][1])
-                rest = starts[word + 1:]
-                inside = self.target[edge]
-                more, of_word = self._walk(np.concatenate([[inside], rest]) if inside else rest, draw)
-                edges = np.concatenate([edges, [edge], more])
-                words = np.concatenate([words, [word], of_word + (word if inside else word + 1)])
-            else:
-                edges, words = self._walk(starts, draw)
-            logs = self.logs[edges]
-            before = np.cumsum(logs) - logs
-            found.append((edges, float(logs.sum())))
-            with np.errstate(divide="ignore"):
-                left = -np.expm1(logs[kept:])
+        searches = [_Search(s, seed) for s, seed in zip(starts, seeds, strict=True)]
+        for _ in range(count):
+            going = [s for s in searches if s.branches]
+            taken = [heapq.heappop(s.branches) for s in going]
+            states, keys, sizes, heads = [], [], [], []
+            for search, (_, _, edges, words, barred) in zip(going, taken, strict=True):
+                rest, inside = search.starts, 0
                 if barred:
-                    left[0] -= sum(math.exp(self.logs[e]) for e, _ in barred)
-                mass = before[kept:] + np.log(np.where(left > 0.5 / _UNITS, left, 0))
-            noise = draw.exponential(size=len(mass))
-            with np.errstate(over="ignore"):
-                value = mass - np.log(np.exp(mass + best) + noise)
-            # Only the best few branches can still be taken, one more sets the threshold.
-            wanted = count - len(found) + 1
-            top = np.argpartition(-value, wanted)[:wanted] if len(value) > wanted else range(len(value))
-            for at in top:
-                if value[at] > -np.inf:
-                    serial += 1
-                    own = kept + int(at)
-                    now = (int(edges[own]), int(words[own]))
-                    heapq.heappush(branches, (
-                        -float(value[at]), serial, edges[:own], words[:own],
-                        (*barred, now) if at == 0 else (now,)))
-        threshold = -branches[0][0] if branches else -math.inf
-        return [(edges, log, _log_inclusion(log - threshold)) for edges, log in found]
-
-    def _other_edge(self, barred: tuple, draw: np.random.Generator) -> int:
+                    edge, word = self._other_edge(barred, int(search.draw(1)[0])), barred[-1][1]
+                    inside = int(self.lattice.target[edge])
+                    edges, words = np.append(edges, edge), np.append(words, word)
+                    rest = rest[word + 1:]
+                    if inside:
+                        rest = np.concatenate([[inside], rest])
+                heads.append((edges, words, len(search.starts) - len(rest)))
+                search.turn += 1
+                states.append(rest)
+                sizes.append(len(rest))
+                keys.append(np.arange(len(rest), dtype=np.uint64) * _PLACE
+                            + np.uint64(search.seed * (2 * search.turn + 1) % 2**64))
+            if not going:
+                break
+            walked, walkers = self._walk(np.concatenate(states), np.concatenate(keys))
+            ends = np.cumsum(sizes)
+            cuts = np.searchsorted(walkers, ends)
+            begin = 0
+            for search, branch, (edges, words, skipped), cut, end, size in zip(
+                    going, taken, heads, cuts, ends, sizes, strict=True):
+                edges = np.concatenate([edges, walked[begin:cut]])
+                words = np.concatenate([words, walkers[begin:cut] - (end - size) + skipped])
+                begin = cut
+                self._split(search, branch, edges, words, count)
+        out = []
+        for search in searches:
+            threshold = -search.branches[0][0] if search.branches else -math.inf
+            out.append([(edges, log, _log_inclusion(log - threshold))
+                        for edges, log in search.found])
+        return out
+
+    def _split(self, search: _Search, branch: tuple, edges: np.ndarray, words: np.ndarray,
+               count: int) -> None:
+        """Record the best path of a branch and put back what else the branch holds."""
+        best, _, head, _, barred = branch
+        kept, logs = len(head), self.lattice.logs[edges]
+        so_far = np.cumsum(logs)
+        search.found.append((edges, float(so_far[-1]) if len(edges) else 0.0))
+        left = -np.expm1(logs[kept:])
+        if barred:
+            left[0] -= sum(math.exp(self.lattice.logs[e]) for e, _ in barred)
+        noise = -np.log((search.draw(len(left)) + 0.5) / _UNITS)
+        with np.errstate(divide="ignore", over="ignore"):
+            mass = so_far[kept:] - logs[kept:] + np.log(np.where(left > 0.5 / _UNITS, left, 0))
+            value = mass - np.log(np.exp(mass + best) + noise)
+        # Only the best few branches can still be taken; one more sets the threshold.
+        wanted = count - len(search.found) + 1
+        top = np.argpartition(-value, wanted)[:wanted] if len(value) > wanted else range(len(value))
+        for at in top:
+            if value[at] > -np.inf:
+                own = kept + int(at)
+                now = (int(edges[own]), int(words[own]))
+                search.turn += 1
+                heapq.heappush(search.branches, (
+                    -float(value[at]), search.turn, edges[:own], words[:own],
+                    (*barred, now) if at == 0 else (now,)))
+
+    def _other_edge(self, barred: tuple, drawn: int) -> int:
         """An edge from the same state as the barred ones, but none of them."""
-        state = int(self.upto[barred[0][0]] - 1) // _UNITS
-        first, end = self.lattice.first_edge[state], self.lattice.first_edge[state + 1]
-        open_edges = [e for e in range(first, end) if e not in {b for b, _ in barred}]
-        weights = np.exp(self.logs[open_edges])
-        return open_edges[int(np.searchsorted(np.cumsum(weights) / weights.sum(), draw.random(),
-                                              "right").clip(0, len(open_edges) - 1))]
+        first, taken = self.lattice.first, {e for e, _ in barred}
+        state = int(np.searchsorted(first, barred[0][0], "right")) - 1
+        others = [e for e in range(first[state], first[state + 1]) if e not in taken]
+        shares = np.cumsum(np.exp(self.lattice.logs[others]))
+        return others[min(int(np.searchsorted(shares, drawn / _UNITS * shares[-1], "right")),
+                          len(others) - 1)]
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids along a path, characters without a piece spelled in bytes."""
-        pieces = np.frombuffer(self.lattice.piece, np.int64)[edges].astype(np.int64)
+        pieces = self.lattice.piece[edges]
         if (pieces >= 0).all():
             return pieces.astype("<u4")
         spelled, byte_ids = self.lattice.spelled, self.lattice.pieces.byte_ids
@@ -288,11 +409,11 @@ def sampled_segmentations(text: Column, key: Column, model_path: str, samples: i
         sampler = _sampler(model_path)
         for texts, keys in batches:
             out = []
-            for start in range(0, len(texts), 256):
-                part = [t or "" for t in texts.iloc[start:start + 256]]
-                for states, own in zip(sampler.prepare(part), keys.iloc[start:start + 256],
-                                       strict=True):
-                    drawn = sampler.sample(states, samples, xxhash.xxh3_64_intdigest(f"{seed}:{own}"))
+            for start in range(0, len(texts), GROUP_TEXTS):
+                part = [t or "" for t in texts.iloc[start:start + GROUP_TEXTS]]
+                seeds = [xxhash.xxh3_64_intdigest(f"{seed}:{own}")
+                         for own in keys.iloc[start:start + GROUP_TEXTS]]
+                for drawn in sampler.sample(sampler.prepare(part), samples, seeds):
                     out.append([{"ids": sampler.ids(edges).tobytes(), "log_probability": log,
                                  "log_inclusion": inclusion} for edges, log, inclusion in drawn])
             yield pd.Series(out, dtype=object)
@@ -318,9 +439,11 @@ def segment_documents(docs: DataFrame, model_path: str, samples: int = SAMPLES)
     return drawn.withColumn("text", decoded(F.col("segmentations")[0]["ids"], model_path))
 
 
-def segmentation_job(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+def segmentation_job(spark: SparkSession, data_dir: str,
+                     model_path: str | None = None) -> DataFrame:
     """Sampled segmentations of every document: sizes, checksums, scores, and the text they spell."""
-    drawn = segment_documents(read_corpus(spark, data_dir), model_path)
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    drawn = segment_documents(read_corpus(spark, data_dir), path)
     each = F.transform("segmentations", lambda s: F.struct(
         (F.length(s["ids"]) / 4).cast("long").alias("n_pieces"), F.crc32(s["ids"]).alias("ids_crc32"),
         s["log_probability"].alias("log_probability"), s["log_inclusion"].alias("log_inclusion")))
