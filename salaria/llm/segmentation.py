@@ -10,8 +10,8 @@ search needs only the noisy best of whole branches: it follows the best branch t
 end, splits off the branches passed on the way, each bounded by its parent's value, and
 goes on with the best of those.  This is A* search with an exact heuristic.
 
-Pieces hold blanks only at their start and never line ends, so a text's lattice is a chain
-of lattices of its words.  Each distinct ending of a word is laid out once.  Draws come from a hash of the row's key, the
+Pieces hold blanks only at their start and never mix Latin letters with anything else, so
+a text's lattice is a chain of lattices of its words.  Each distinct ending of a word is laid out once.  Draws come from a hash of the row's key, the
 word's place and the step, so many texts can be walked at a time and a repeated task
 draws the same.
 """
@@ -47,7 +47,11 @@ _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 #: Endings up to this length are shared between words.
 SHARED_CHARS = 48
-_WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+#: A run of Latin letters or of other characters; no piece mixes the two.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_RUN = f"(?:[{_LATIN}]+|[^{_LATIN}{BLANK}\n]+)"
+_WORD = re.compile(rf"{BLANK}*{_RUN}|{BLANK}+|\n")
+_PIECE = re.compile(rf"{BLANK}*{_RUN}?")
 
 SAMPLE_TYPE = "array<struct<ids:binary,log_probability:double,log_inclusion:double>>"
 
@@ -91,7 +95,7 @@ class Pieces:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                if BLANK in piece.lstrip(BLANK) or "\n" in piece:
+                if not _PIECE.fullmatch(piece):
                     raise ValueError(f"piece {i} spans two words: words are not independent")
                 self.weights[piece] = (-SHARPNESS * math.log(2 - model.get_score(i)), i)
                 self.bytes_of.append(piece.replace(BLANK, " ").encode())
@@ -140,16 +144,19 @@ class Lattice:
         known, count = self.known, len(self.mass)
         states, new = [], []
         for word in words:
-            size, at = len(word), 0
-            while (rest := known.get(word[at:] if at == 0 or size - at <= SHARED_CHARS else None)
-                   ) is None:
-                if at == 0 or size - at <= SHARED_CHARS:
-                    known[word[at:]] = count
-                new.append(len(states))
-                states.append(count)
-                count, at = count + 1, at + 1
-            states.append(rest)
-            states += [known[word[i:]] for i in range(at + 1, size + 1)]
+            size = len(word)
+            shared = max(1, size - SHARED_CHARS)
+            rests = [word, *[None] * (shared - 1), *[word[i:] for i in range(shared, size)]]
+            for rest in rests:
+                state = known.get(rest)
+                if state is None:
+                    state = count
+                    if rest is not None:
+                        known[rest] = count
+                    new.append(len(states))
+                    count += 1
+                states.append(state)
+            states.append(0)
         return np.array(states, np.int64), np.array(new, np.int64)
 
     def add(self, words: list[str]) -> None:

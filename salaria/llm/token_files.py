@@ -43,14 +43,20 @@ DICTIONARY_BYTES = 64 * 1024
 #: The dictionary is trained on about this many documents, spread over the corpus.
 DICTIONARY_DOCS = 1000
 LEVEL = 3
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 _BLOCKS = ("shard int, block long, block_start long, doc_ids array<long>, lengths array<long>, "
            "offsets array<long>, frames binary, dictionary_sha256 string, id_bytes int")
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word without case and final mark, where both are sure to be apart from its letters."""
+    stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
+    return stem.lower() if stem.isascii() else stem, mark
+
+
 class WordCachingEncoder:
-    """Ids of whole texts for tokenizers that drop white space and never join words.
+    """Ids of whole texts for lower-casing tokenizers that drop white space and never join words.
 
     Such a tokenizer gives the ids of a text as those of its space-separated words
     in turn.  The library encodes each new word; words seen before come from a cache
@@ -73,12 +79,17 @@ class WordCachingEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {"": b""}
             new = list(set().union(*split) - self.known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        # A letter run keeps its ids when a full stop or comma follows, and ASCII case is ignored.
+        stems = {w: _stem(w) for w in new}
+        fresh = list({stem for stem, _ in stems.values()} - self.known.keys() | {".", ","})
+        for start in range(0, len(fresh), 10_000):
+            part = fresh[start:start + 10_000]
             self.known.update(
                 (word, np.array(e.ids, self.dtype).tobytes()) for word, e in
                 zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False),
                     strict=True))
+        self.known.update((w, self.known[stem] + self.known[mark])
+                          for w, (stem, mark) in stems.items() if w != stem)
         known = self.known
         return [np.frombuffer(b"".join([known[w] for w in words]), self.dtype) for words in split]
 
