@@ -117,7 +117,13 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id",
     for kind in BASE_KINDS:
         own = F.filter("e.found", lambda v, k=kind: v.startswith(f"{k} "))
         examples[kind] = [v.partition(" ")[2] for v in some(own, EXAMPLES_PER_FORMAT)]
-    return CredentialScanner(examples, some(F.col("e.words"), 10 * EXAMPLES_PER_FORMAT))
+    words = some(F.col("e.words"), 10 * EXAMPLES_PER_FORMAT)
+    # Paths, file names and identifiers are words too, joined by marks and numbered.
+    parts = [w if draw.random() < 0.6 else str(draw.randrange(10 ** draw.randrange(1, 5)))
+             for w in words * 2]
+    names = ["".join(p + draw.choice("./-_=") for p in parts[i:i + 4]) + draw.choice(parts)
+             for i in range(0, len(parts), 4)]
+    return CredentialScanner(examples, words + names)
 
 
 def credential_spans(scanner: CredentialScanner, text: Column) -> Column:
