@@ -2,8 +2,7 @@
 
 ``register_functions`` defines session-scoped SQL functions whose bodies are
 plain Spark SQL expressions, so Catalyst inlines them like built-ins (no Python
-runs per row).  ``register_payroll_report`` adds a SQL table function over a
-ledger view and an employees view.
+runs per row).
 """
 
 from __future__ import annotations
@@ -38,17 +37,3 @@ def register_functions(spark: SparkSession) -> list[str]:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) "
                   f"RETURNS {returns} RETURN {body}")
     return list(SQL_FUNCTIONS)
-
-
-def register_payroll_report(spark: SparkSession, ledger_view: str = "ledger",
-                            employees_view: str = "pay_employees") -> None:
-    """``payroll_report(site, contract)``: ledger rows with name and site; a NULL filter is off."""
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION payroll_report(site STRING, contract STRING)
-        RETURNS TABLE (id_liquidacion BIGINT, id_empleado BIGINT, nombre STRING, cod_sede STRING,
-                       id_quincena STRING, bruto DECIMAL(12,2), neto DECIMAL(12,2))
-        RETURN SELECT l.id_liquidacion, l.id_empleado, e.nombre, e.cod_sede, l.id_quincena,
-                      l.bruto, l.neto
-               FROM {ledger_view} l JOIN {employees_view} e ON l.id_empleado = e.id_empleado
-               WHERE (site IS NULL OR e.cod_sede = site)
-                 AND (contract IS NULL OR e.tipo_contrato = contract)""")

@@ -7,8 +7,9 @@ spreads over many partitions.  Each partition numbers its own rows in sorted
 order, per-(partition, group) counts give every piece its offset, and a row's
 position is its piece offset plus its index within the piece.
 
-The same range exchange feeds both the counts and the rows, so Spark computes
-it once and reuses it.
+The numbered partitions are stored before the counts and the rows are read from
+them.  Range boundaries come from a sample, so a second exchange over the same rows may
+cut them elsewhere and must never meet the first one's counts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salaria.session import shared_dir
+
 _PART, _MONO, _LOCAL, _COUNT, _FIRST, _BEFORE = (
     "_pos_part", "_pos_mono", "_pos_local", "_pos_count", "_pos_first", "_pos_before")
 
@@ -45,6 +48,8 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
               .withColumn(_MONO, F.monotonically_increasing_id()))
     tagged = tagged.withColumn(
         _LOCAL, F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)).drop(_MONO)
+    shared_dir(spark)
+    tagged = tagged.checkpoint()
     pieces = tagged.groupBy(_PART, *group_cols).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_LOCAL).alias(_FIRST))
     earlier = (Window.partitionBy(*group_cols).orderBy(_PART)

@@ -29,6 +29,7 @@ import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -469,7 +470,18 @@ def published_audit(spark: SparkSession, root: str) -> DataFrame | None:
     dirs = [r["run_dir"] for r in commits.select("run_dir").collect()]
     if not dirs:
         return None
-    return spark.read.parquet(*[f"{d}/audit" for d in dirs])
+    # Run folders are separate tables, so they are read one by one.
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{d}/audit") for d in dirs])
+
+
+def policy_job(spark: SparkSession, data_dir: str, variant_id: int = 3) -> DataFrame:
+    """The stored row of one salary-adjustment variant; fails unless exactly one matches."""
+    found = spark.read.parquet(f"{data_dir}/adjust_policies.parquet").filter(
+        F.col("variant_id") == variant_id)
+    count = found.count()
+    if count != 1:
+        raise ValueError(f"policy {variant_id}: expected one row, found {count}")
+    return found
 
 
 def _validate_inputs(employees: DataFrame, policy: Policy) -> None:
@@ -682,26 +694,24 @@ def audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "executed_by", "executed_at", "notes")
 
 
-def _changes_and_audit(spark: SparkSession, data_dir: str, policy: Policy):
-    changes = _write_changes(spark, read_hr(spark, data_dir), policy)
-    return changes, audit_rows(changes, policy, RUN_TAG, RUN_USER, RUN_AT)
-
-
 def validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap check of every employee in a department touched by the policy-3 update."""
-    changes, audit = _changes_and_audit(spark, data_dir, POLICY_3)
+    changes = _write_changes(spark, read_hr(spark, data_dir), POLICY_3)
+    audit = changes.filter("changed")
     return validate_caps(changes, audit, POLICY_3, "department")
 
 
 def gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the policy-3 run with the whole-department check."""
-    changes, audit = _changes_and_audit(spark, data_dir, POLICY_3)
+    changes = _write_changes(spark, read_hr(spark, data_dir), POLICY_3)
+    audit = changes.filter("changed")
     return gate(validate_caps(changes, audit, POLICY_3, "department"), audit)
 
 
 def gate_changed_scope_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the policy-3 run checking only the changed employees."""
-    changes, audit = _changes_and_audit(spark, data_dir, POLICY_3)
+    changes = _write_changes(spark, read_hr(spark, data_dir), POLICY_3)
+    audit = changes.filter("changed")
     return gate(validate_caps(changes, audit, POLICY_3, "changed"), audit)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salaria.functions import dec, ntz_literal
-from salaria.session import new_run_dir
+from salaria.session import new_run_dir, shared_dir
 from salaria.sources.tables import read_table
 
 AS_OF = dt.date(2026, 6, 30)
@@ -163,22 +163,26 @@ def ingest_players(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFr
 
 
 def insert_batches(spark: SparkSession, players: DataFrame, collection_dir: str) -> DataFrame:
-    """Append each lote of valid players to the collection, skipping lotes already there.
+    """Append valid players lote by lote, in increasing order, each document once.
 
-    The collection is partitioned by lote, so a lote is one append unit and a
-    repeated append of the same lote adds nothing.  All new lotes go in one
-    write; their order does not change the result.
+    What is missing is decided per document, so a lote that was only partly written
+    is completed by the next call.
     """
-    try:
-        existing = spark.read.parquet(collection_dir).select("lote").distinct()
-    except AnalysisException:
-        existing = None
     new = players.filter(F.col("is_valid")).select(
         "doc_id", "lote", "nombre", "nacionalidad", "posicion", "goles", "asistencias",
         "partidos", "lesiones", "has_asistencias", "has_partidos", "has_lesiones")
-    if existing is not None:
-        new = new.join(existing, "lote", "left_anti")
-    new.write.mode("append").partitionBy("lote").parquet(collection_dir)
+    try:
+        existing = spark.read.parquet(collection_dir).select("doc_id")
+    except AnalysisException:
+        existing = new.select("doc_id").limit(0)
+    new = new.join(existing, "doc_id", "left_anti")
+    shared_dir(spark)
+    new = new.checkpoint()
+    for row in new.select("lote").distinct().orderBy("lote").toLocalIterator():
+        (new.filter(F.col("lote").eqNullSafe(row["lote"]))
+         .write.mode("append").partitionBy("lote").parquet(collection_dir))
+    if new.isEmpty():
+        new.write.mode("append").partitionBy("lote").parquet(collection_dir)
     return spark.read.parquet(collection_dir)
 
 

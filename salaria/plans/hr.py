@@ -112,7 +112,7 @@ def hire_date_calendar(employees: DataFrame, as_of: dt.date = AS_OF) -> DataFram
 
 def empty_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Departments no employee belongs to."""
-    staffed = employees.select("department_id").filter(F.col("department_id").isNotNull())
+    staffed = employees.select("department_id").distinct()
     return (departments.join(staffed, "department_id", "left_anti")
             .select("department_id", "department_name"))
 

@@ -47,7 +47,6 @@ WIDE = "decimal(30,2)"
 TOTAL = "decimal(22,2)"
 HOURS = "decimal(17,2)"
 MONEY_LIMIT = Decimal("10000000000")  # first value that no longer fits decimal(12,2)
-PERIOD_FILTER_LIMIT = 1000  # most period labels a request batch may name for ledger pruning
 
 # The twelve parameter codes a run needs, each exactly once.
 PARAMETER_CODES = [
@@ -506,55 +505,91 @@ def _final_log_row(spark: SparkSession, log_id: int, user: str, at: dt.datetime,
         [(log_id, at, op, user, None, detail, ok, errors, total)], LOG_SCHEMA)
 
 
+def _request_log(checked: DataFrame, batch: DataFrame, user: str, at: dt.datetime,
+                 first_id: int) -> DataFrame:
+    """One outcome row per request, repeats included, plus one alert per dropped loan."""
+    paid = ledger_amounts(batch).select("id_empleado", "id_quincena", "neto")
+    computed = batch.select("id_empleado", "id_quincena", "alert", "error").join(
+        paid, ["id_empleado", "id_quincena"], "left")
+    rows = checked.join(computed, ["id_empleado", "id_quincena"], "left")
+    failure = F.when(F.col("error_code").isNotNull(),
+                     F.concat(F.lit("error "), F.col("error_code").cast("string"))).otherwise(
+        F.col("error"))
+    settled = failure.isNull()
+    outcome = F.when(settled, "LIQUIDACION_OK").otherwise("ERROR_LIQUIDACION")
+    events = F.when(settled & F.col("alert"), F.array(outcome, F.lit("ALERTA_NETO_NEGATIVO"))
+                    ).otherwise(F.array(outcome))
+    rows = rows.withColumn("_failure", failure).withColumn("operacion", F.explode(events))
+    paid_out = F.col("operacion") == "LIQUIDACION_OK"
+    subject = F.concat(F.lit("Empleado "), F.coalesce(F.col("id_empleado").cast("string"), F.lit("?")),
+                       F.lit(" periodo "), F.coalesce("id_quincena", F.lit("?")))
+    numbered = positions_within(rows, [], [F.col("seq").asc(), F.col("operacion").asc()],
+                                name="_pos")
+    return numbered.select(
+        (F.col("_pos") + F.lit(first_id - 1)).alias("id_log"),
+        F.lit(at).cast("timestamp").alias("fecha_hora"), "operacion", F.lit(user).alias("usuario"),
+        "id_empleado", F.concat_ws(": ", subject, "_failure").alias("detalle"),
+        F.when(paid_out, 1).otherwise(0).cast("long").alias("empleados_ok"),
+        F.when(paid_out, 0).otherwise(1).cast("long").alias("empleados_error"),
+        F.when(paid_out, F.col("neto")).otherwise(0).cast(TOTAL).alias("monto_total"))
+
+
 def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: list[str],
            ledger_path: str, log_path: str, work_path: str, params: dict[str, Decimal],
-           as_of: dt.date = AS_OF, user: str = RUN_USER,
-           run_at: dt.datetime | None = None) -> SettlementRun:
+           as_of: dt.date = AS_OF, user: str = RUN_USER, run_at: dt.datetime | None = None,
+           requests: DataFrame | None = None) -> SettlementRun:
     """Compute and append settlements for ``targets``, skipping pairs already in the ledger.
 
-    The batch is written to ``work_path`` first, so ids, ledger rows, rejects
-    and log all derive from one materialized computation.  Ledger rows are
-    appended partitioned by period; log rows go to a separate table and the
-    final log row records success or failure.
+    The batch is written to a fresh folder under ``work_path`` first, so ids, ledger
+    rows, rejects and log all derive from one materialized computation and a repeated
+    call starts clean.  Ledger rows are appended partitioned by period.  The log is a
+    table of its own: its rows on failures are written before the ledger, and a run that
+    fails at any point leaves an ``ERROR_MASIVO`` row.  With ``requests`` (validated),
+    the log holds the outcome of each request instead of the bulk run's events.
     """
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
-    ledger = read_ledger(spark, ledger_path)
-    # Only the periods being settled matter; the ledger is partitioned by
-    # period, so this reads those partitions and not the whole history.
-    done = ledger.filter(F.col("id_quincena").isin(periods)).select("id_empleado", "id_quincena")
-    todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
-    batch = compute_pay(pay, todo, periods, params, as_of)
-    batch.write.mode("errorifexists").parquet(f"{work_path}/batch")
-    batch = spark.read.parquet(f"{work_path}/batch")
-
-    first_ledger_id = _max_or_zero(ledger, "id_liquidacion") + 1
     log_first = _max_or_zero(read_log(spark, log_path), "id_log") + 1
-    summary = batch.agg(
-        F.count_if(F.col("error").isNull()).alias("ok"),
-        F.count_if(F.col("error").isNotNull()).alias("errors"),
-        F.count_if(F.col("error").isNull() & F.col("alert")).alias("alerts"),
-        F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
-    ok, errors = summary["ok"], summary["errors"]
-    total = summary["net"] if summary["net"] is not None else Decimal("0.00")
-    events = _log_rows(batch, user, run_at, log_first)
-    events.write.mode("append").parquet(log_path)
-    final_id = log_first + errors + summary["alerts"]
     try:
-        amounts = ledger_amounts(batch)
+        ledger = read_ledger(spark, ledger_path)
+        # Only the periods being settled matter; the ledger is partitioned by
+        # period, so this reads those partitions and not the whole history.
+        done = ledger.filter(F.col("id_quincena").isin(periods)).select("id_empleado", "id_quincena")
+        todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
+        attempt = f"{work_path}/batch-{uuid.uuid4().hex}"
+        compute_pay(pay, todo, periods, params, as_of).write.parquet(attempt)
+        batch = spark.read.parquet(attempt)
+
+        first_ledger_id = _max_or_zero(ledger, "id_liquidacion") + 1
+        summary = batch.agg(
+            F.count_if(F.col("error").isNull()).alias("ok"),
+            F.count_if(F.col("error").isNotNull()).alias("errors"),
+            F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
+        ok, errors = summary["ok"], summary["errors"]
+        total = summary["net"] if summary["net"] is not None else Decimal("0.00")
+        events = (_log_rows(batch, user, run_at, log_first) if requests is None
+                  else _request_log(requests, batch, user, run_at, log_first))
+        settled = F.col("operacion") == "LIQUIDACION_OK"
+        events.filter(~settled).write.mode("append").parquet(log_path)
         numbered = positions_within(
-            amounts, [], [F.col("id_quincena").asc(), F.col("id_empleado").asc()], name="_pos")
+            ledger_amounts(batch), [], [F.col("id_quincena").asc(), F.col("id_empleado").asc()],
+            name="_pos")
         new_rows = numbered.select(
             (F.col("_pos") + F.lit(first_ledger_id - 1)).alias("id_liquidacion"),
             *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
             ntz_literal(run_at).alias("settled_at"))
         new_rows.write.mode("append").partitionBy("id_quincena").parquet(ledger_path)
     except Exception as exc:
-        _final_log_row(spark, final_id, user, run_at, "ERROR_MASIVO", str(exc)[:500],
-                       None, None, None).write.mode("append").parquet(log_path)
+        _final_log_row(spark, _max_or_zero(read_log(spark, log_path), "id_log") + 1, user, run_at,
+                       "ERROR_MASIVO", str(exc), None, None, None
+                       ).write.mode("append").parquet(log_path)
         raise
-    detail = f"Periodos {', '.join(periods)}: {ok} liquidados, {errors} con error"
-    _final_log_row(spark, final_id, user, run_at, "LIQUIDACION_MASIVA", detail, ok, errors,
-                   total).write.mode("append").parquet(log_path)
+    if requests is None:
+        final_id = max(log_first - 1, _max_or_zero(events, "id_log")) + 1
+        detail = f"Periodos {', '.join(periods)}: {ok} liquidados, {errors} con error"
+        _final_log_row(spark, final_id, user, run_at, "LIQUIDACION_MASIVA", detail, ok, errors,
+                       total).write.mode("append").parquet(log_path)
+    else:
+        events.filter(settled).write.mode("append").parquet(log_path)
     written = read_ledger(spark, ledger_path).filter(
         F.col("id_quincena").isin(periods) & (F.col("id_liquidacion") >= first_ledger_id))
     rejects = batch.filter(F.col("error").isNotNull()).select("id_empleado", "id_quincena", "error")
@@ -582,20 +617,15 @@ def settle_requests(spark: SparkSession, pay: PayTables, requests: DataFrame, le
     """
     params = load_parameters(pay.parameters)
     ledger = read_ledger(spark, ledger_path)
-    # A request batch names few periods: reading only their ledger partitions
-    # keeps validation off the rest of the settlement history.  A batch naming
-    # more labels than PERIOD_FILTER_LIMIT is checked against the whole ledger.
-    asked = [r[0] for r in requests.select("id_quincena").distinct()
-             .limit(PERIOD_FILTER_LIMIT + 1).collect()]
-    if len(asked) <= PERIOD_FILTER_LIMIT:
-        ledger = ledger.filter(F.col("id_quincena").isin([p for p in asked if p is not None]))
-    checked = validate_requests(requests, pay, ledger)
-    checked.write.mode("errorifexists").parquet(f"{work_path}/requests")
-    checked = spark.read.parquet(f"{work_path}/requests")
+    asked = requests.select("id_quincena").distinct()
+    checked = validate_requests(requests, pay, ledger.join(asked, "id_quincena", "left_semi"))
+    attempt = f"{work_path}/requests-{uuid.uuid4().hex}"
+    checked.write.parquet(attempt)
+    checked = spark.read.parquet(attempt)
     valid = checked.filter(F.col("error_code").isNull()).select("id_empleado", "id_quincena")
     periods = [r[0] for r in valid.select("id_quincena").distinct().collect()]
     run = settle(spark, pay, valid, periods or ["-"], ledger_path, log_path, work_path, params,
-                 as_of, user)
+                 as_of, user, requests=checked)
     return run, checked.filter(F.col("error_code").isNotNull())
 
 
@@ -609,29 +639,33 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
              as_of: dt.date = AS_OF, user: str = RUN_USER) -> DataFrame:
     """Settle every period of the time clock, oldest first, one ledger partition per period.
 
-    All remaining periods are computed in one pass and staged with their final
-    ids (periods in calendar order, employees by id, after the ledger's largest
-    id).  Each period is then committed in calendar order as one append of its
-    staged partition.  Periods already in the ledger are skipped, so a restart
-    resumes after the last committed period and settles nothing twice.
+    Everyone not yet in the ledger for a period is computed in one pass and staged with
+    final ids (periods in calendar order, employees by id, after the ledger's largest
+    id).  Each period is then committed in calendar order as one append.  What is left is
+    decided per employee and period, so a restart completes half-settled periods and
+    settles nobody twice.  Rejects and a closing summary go to the log.
     """
     params = load_parameters(pay.parameters)
-    periods = data_periods(pay)
-    ledger = read_ledger(spark, ledger_path)
-    committed = {r[0] for r in ledger.select("id_quincena").distinct().collect()}
-    remaining = [p for p in periods if p not in committed]
+    remaining = data_periods(pay)
     if not remaining:
         return read_ledger(spark, ledger_path)
+    run_at = dt.datetime.now().replace(microsecond=0)
+    ledger = read_ledger(spark, ledger_path)
     first_id = _max_or_zero(ledger, "id_liquidacion") + 1
+    log_first = _max_or_zero(read_log(spark, log_path), "id_log") + 1
     active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
     order = F.array(*[F.lit(p) for p in remaining])
-    targets = active.withColumn("id_quincena", F.explode(order))
+    targets = active.withColumn("id_quincena", F.explode(order)).join(
+        ledger.select("id_empleado", "id_quincena"), ["id_empleado", "id_quincena"], "left_anti")
     stage = f"{work_path}/staged-{uuid.uuid4().hex}"
     # The computed rows are written once before ids are assigned, so the id
     # numbering reads a plain table and a retried task sees the same rows.
     compute_pay(pay, targets, remaining, params, as_of).write.mode("errorifexists").parquet(
         f"{stage}/computed")
-    amounts = ledger_amounts(spark.read.parquet(f"{stage}/computed")).withColumn(
+    computed = spark.read.parquet(f"{stage}/computed")
+    events = _log_rows(computed, user, run_at, log_first)
+    events.write.mode("append").parquet(log_path)
+    amounts = ledger_amounts(computed).withColumn(
         "_period_rank", F.array_position(order, F.col("id_quincena")))
     numbered = positions_within(
         amounts, [], [F.col("_period_rank").asc(), F.col("id_empleado").asc()], name="_pos")
@@ -639,8 +673,16 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
         (F.col("_pos") + F.lit(first_id - 1)).alias("id_liquidacion"),
         *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
     ).write.mode("errorifexists").partitionBy("id_quincena").parquet(f"{stage}/numbered")
-    for period in remaining:
+    staged = {r[0] for r in amounts.select("id_quincena").distinct().collect()}
+    for period in [p for p in remaining if p in staged]:
         commit_staged_period(spark, f"{stage}/numbered", period, ledger_path)
+    sums = computed.agg(
+        F.count_if(F.col("error").isNull()).alias("ok"),
+        F.count_if(F.col("error").isNotNull()).alias("errors"),
+        F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
+    _final_log_row(spark, max(log_first - 1, _max_or_zero(events, "id_log")) + 1, user, run_at,
+                   "LIQUIDACION_MASIVA", f"{len(remaining)} periodos", sums["ok"], sums["errors"],
+                   sums["net"] or Decimal("0.00")).write.mode("append").parquet(log_path)
     return read_ledger(spark, ledger_path)
 
 

@@ -56,3 +56,15 @@ def test_positions_same_under_repartitioning(spark):
     a = positions_within(df, ["g"], [F.asc("s"), F.asc("id")], num_partitions=3)
     b = positions_within(df.repartition(11), ["g"], [F.asc("s"), F.asc("id")], num_partitions=9)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_positions_stay_exact_beyond_the_range_sample(spark):
+    rows = spark.range(200_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256)
+        .alias("extra"))
+    got = positions_within(rows, [], [F.col("k").asc()], name="p").agg(
+        F.count("*"), F.count_distinct("p"), F.min("p"), F.max("p"), F.count("extra")).first()
+    assert tuple(got) == (200_000, 200_000, 1, 200_000, 200_000)
+    for r in (positions_within(rows, ["g"], [F.col("k").asc()], name="p").groupBy("g").agg(
+            F.count("*").alias("n"), F.count_distinct("p").alias("d"), F.max("p").alias("m")).collect()):
+        assert r.n == r.d == r.m

@@ -197,3 +197,36 @@ def test_social_security_matches_deductions_for_every_contract(computed):
             deductions[k].gross, deductions[k].health, deductions[k].pension)
     contractors = [r for r in social.values() if r.tipo_contrato == "SERVICIOS" and r.gross]
     assert contractors and all(r.health > 0 and r.pension > 0 for r in contractors)
+
+
+def test_backfill_completes_a_part_settled_period(spark, pay, scratch):
+    places = (f"{scratch}/ledger", f"{scratch}/log", f"{scratch}/work")
+    one = pay.employees.filter("estado = 'ACTIVO' and salario_base is not null").select(
+        "id_empleado").orderBy("id_empleado").limit(1)
+    asked = one.select(F.lit(1).alias("seq"), "id_empleado", F.lit(P.PERIOD).alias("id_quincena"))
+    P.settle_requests(spark, pay, asked, *places)
+    got = P.backfill(spark, pay, *places)
+    whole = P.backfill(spark, pay, *[f"{p}-whole" for p in places])
+    keys = ["id_empleado", "id_quincena"]
+    assert got.count() == got.select(*keys).distinct().count() == whole.count()
+    assert got.select("id_liquidacion").distinct().count() == got.count()
+
+
+def test_a_repeated_run_and_a_failed_one(spark, pay, scratch):
+    places = (f"{scratch}/ledger", f"{scratch}/log", f"{scratch}/work")
+    first = P.settle_period(spark, pay, *places)
+    assert first.settled and P.settle_period(spark, pay, *places).settled == 0
+    broken = pay._replace(loans=pay.loans.withColumn("cuota_mensual", F.raise_error(F.lit("no loans"))))
+    with pytest.raises(Exception, match="no loans"):
+        P.settle_period(spark, broken, *places, period="2026-Q2-MAY")
+    assert P.read_log(spark, places[1]).filter("operacion = 'ERROR_MASIVO'").count() == 1
+
+
+def test_every_request_has_one_outcome(spark, pay, scratch):
+    known = pay.employees.filter("estado = 'ACTIVO' and salario_base is not null").first().id_empleado
+    asked = spark.createDataFrame([(1, known, P.PERIOD), (2, -5, P.PERIOD), (3, known, P.PERIOD)],
+                                  "seq int, id_empleado long, id_quincena string")
+    run, _ = P.settle_requests(spark, pay, asked, f"{scratch}/l", f"{scratch}/g", f"{scratch}/w")
+    rows = run.log.filter("operacion != 'ALERTA_NETO_NEGATIVO'").collect()
+    assert sorted((r.operacion, r.id_empleado) for r in rows) == [
+        ("ERROR_LIQUIDACION", -5), ("ERROR_LIQUIDACION", known), ("LIQUIDACION_OK", known)]

@@ -1,11 +1,10 @@
-"""SQL-callable functions, the SQL table function and table operators."""
+"""SQL-callable functions and table operators."""
 
 import datetime as dt
-from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from salaria.functions.sql import register_functions, register_payroll_report
+from salaria.functions.sql import register_functions
 from salaria.operators.tables import append_rows, update_where
 
 
@@ -20,18 +19,6 @@ def test_sql_functions(spark):
         4, dt.date(2025, 12, 31), dt.date(2026, 3, 30), "-12,345.68", 5.0)
 
 
-def test_sql_table_function(spark):
-    spark.createDataFrame([(1, 7, "2026-Q1-MAY", D("10"), D("9")), (2, 8, "2026-Q1-MAY", D("5"), D("4"))],
-                          "id_liquidacion long, id_empleado long, id_quincena string, "
-                          "bruto decimal(12,2), neto decimal(12,2)").createOrReplaceTempView("ledger")
-    spark.createDataFrame([(7, "A", "BOG", "PLANTA"), (8, "B", "MED", "PLANTA")],
-                          "id_empleado long, nombre string, cod_sede string, tipo_contrato string"
-                          ).createOrReplaceTempView("pay_employees")
-    register_payroll_report(spark)
-    assert [r.id_empleado for r in spark.sql("SELECT * FROM payroll_report('BOG', NULL)").collect()] == [7]
-    assert spark.sql("SELECT * FROM payroll_report(NULL, NULL)").count() == 2
-
-
 def test_update_sees_pre_update_values(spark):
     df = spark.createDataFrame([(1, 10, 0), (2, 20, 0), (3, None, 0)], "k int, a int, b int")
     out = update_where(df, F.col("a") > 15, {"a": F.col("a") + 1, "b": F.col("a")})
