@@ -46,7 +46,7 @@ EXAMPLES_PER_FORMAT = 300
 #: Documents searched for labelled examples, chosen by a hash of their id.
 EXAMPLE_DOCS = 20_000
 #: Log-likelihood a character by which a format must beat ordinary text.
-LEAST_ADVANTAGE = 1.8
+LEAST_ADVANTAGE = 1.5
 
 
 def _base_spans(text: str) -> list[tuple[str, int, int, str]]:

@@ -38,9 +38,9 @@ BLANK = "▁"
 #: Below 1, long pieces lose some of their lead and samples differ more.
 SHARPNESS = 0.3
 #: The lattice is emptied when it holds more states than this.
-MOST_STATES = 1_500_000
+MOST_STATES = 400_000
 #: Texts walked at a time.
-GROUP_TEXTS = 512
+GROUP_TEXTS = 256
 #: Probabilities are whole multiples of 2**-32; less likely edges are never taken.
 _UNITS = 1 << 32
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -136,7 +136,8 @@ class Lattice:
         self.known: dict[str, int] = {"": 0}
         self.spelled: list[str] = []
         self.first = np.zeros(2, np.int64)
-        self.upto, self.target, self.piece = (np.empty(0, np.int64) for _ in range(3))
+        self.upto = np.empty(0, np.int64)
+        self.target, self.piece = np.empty(0, np.int32), np.empty(0, np.int32)
         self.logs, self.mass = np.empty(0), np.zeros(1)
 
     def _number(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +197,8 @@ class Lattice:
         edges = len(self.upto)
         self.first = np.concatenate([self.first[:-1], edges + first, [edges + len(source)]])
         self.upto = np.concatenate([self.upto, np.cumsum(units) - source * _UNITS])
-        self.target = np.concatenate([self.target, target[order]])
-        self.piece = np.concatenate([self.piece, piece[order]])
+        self.target = np.concatenate([self.target, target[order].astype(np.int32)])
+        self.piece = np.concatenate([self.piece, piece[order].astype(np.int32)])
         with np.errstate(divide="ignore"):
             self.logs = np.concatenate([self.logs, np.log(units / _UNITS)])
 
