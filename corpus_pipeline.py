@@ -55,8 +55,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sampled segmentations of every document as piece ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", segmentation.sampled_segmentations(
-        F.col("text"), F.col("doc_id"), model).alias("segmentations"))
+    return segmentation.sampled_segmentations(docs, model)
 
 
 STAGES = [

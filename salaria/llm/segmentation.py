@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -400,34 +401,41 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-@lru_cache(maxsize=2)
-def _sampler(path: str) -> Sampler:
-    return Sampler(_pieces(path))
-
-
-def sampled_segmentations(text: Column, key: Column, model_path: str, samples: int = SAMPLES,
-                          seed: int = 0) -> Column:
-    """Up to ``samples`` distinct segmentations of each whole text, best noisy value first.
+def _segment(model_path: str, samples: int, seed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The lattice lives as long as the task, not as long as the worker.
+        sampler = Sampler(_pieces(model_path))
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUP_TEXTS):
+                part = batch.slice(start, GROUP_TEXTS)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                seeds = [xxhash.xxh3_64_intdigest(f"{seed}:{key}")
+                         for key in part.column(0).to_pylist()]
+                drawn = sampler.sample(sampler.prepare(texts), samples, seeds)
+                paths = [path for own in drawn for path in own]
+                values = pa.StructArray.from_arrays(
+                    [pa.array([sampler.ids(edges).tobytes() for edges, _, _ in paths], pa.binary()),
+                     pa.array([log for _, log, _ in paths], pa.float64()),
+                     pa.array([inclusion for _, _, inclusion in paths], pa.float64())],
+                    ["ids", "log_probability", "log_inclusion"])
+                ends = pa.array(np.cumsum([0, *map(len, drawn)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, values)],
+                    ["doc_id", "segmentations"])
+    return run
+
+
+def sampled_segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, seed: int = 0,
+                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and up to ``samples`` distinct segmentations of each whole text, best first.
 
     ``ids`` are little-endian unsigned 32-bit integers.  The draw depends only on ``seed``,
-    the row's ``key`` and the text, so a repeated task repeats it.  A null or empty
-    text has one segmentation without pieces.
+    the row's id and the text, so a repeated task repeats it.  A null or empty text has
+    one segmentation without pieces.  Ids may repeat or be null; every row comes back.
     """
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        sampler = _sampler(model_path)
-        for texts, keys in batches:
-            out = []
-            for start in range(0, len(texts), GROUP_TEXTS):
-                part = [t or "" for t in texts.iloc[start:start + GROUP_TEXTS]]
-                seeds = [xxhash.xxh3_64_intdigest(f"{seed}:{own}")
-                         for own in keys.iloc[start:start + GROUP_TEXTS]]
-                for drawn in sampler.sample(sampler.prepare(part), samples, seeds):
-                    out.append([{"ids": sampler.ids(edges).tobytes(), "log_probability": log,
-                                 "log_inclusion": inclusion} for edges, log, inclusion in drawn])
-            yield pd.Series(out, dtype=object)
-    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]],
-                           "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, SAMPLE_TYPE)(text, key.cast("string"))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
+                       ).mapInArrow(_segment(model_path, samples, seed),
+                                    f"doc_id long, segmentations {SAMPLE_TYPE}")
 
 
 def decoded(ids: Column, model_path: str) -> Column:
@@ -442,8 +450,7 @@ def decoded(ids: Column, model_path: str) -> Column:
 
 def segment_documents(docs: DataFrame, model_path: str, samples: int = SAMPLES) -> DataFrame:
     """``doc_id``, ``segmentations`` and ``text``, the best segmentation decoded again."""
-    drawn = docs.select("doc_id", sampled_segmentations(
-        F.col("text"), F.col("doc_id"), model_path, samples).alias("segmentations"))
+    drawn = sampled_segmentations(docs, model_path, samples)
     return drawn.withColumn("text", decoded(F.col("segmentations")[0]["ids"], model_path))
 
 
