@@ -4,9 +4,10 @@ Documents are sets of word shingles.  The minima of many universal hash function
 over a set form its signature; equal runs of minima (bands) bring similar documents
 into the same bucket.  Within a bucket every document is compared with the smallest
 one, first by a finer signature and then by the full sets, and confirmed links are
-joined into groups.  Only where a bucket still holds several groups are members of
-different groups compared with one another, so a bucket of thousands of copies costs
-about as much as its rows.
+joined into groups.  While many members of a bucket stay outside its largest group, they
+are compared with another one of them.  Only what is then still left over is compared
+with the whole bucket, block by block, so a bucket of thousands of copies costs about as
+much as its rows and no task holds more than two blocks.
 
 Documents with equal sets are one node throughout.
 """
@@ -35,8 +36,10 @@ BANDS, ROWS = 25, 4
 #: strays from the similarity by 0.018 or so; pairs four times that below 0.8 are dropped.
 FINE = 512
 FINE_FLOOR = 0.73
-#: Most members of a bucket that are compared with one another in one task.
-TILE_ROWS = 512
+#: Members of a block, about; blocks of a bucket are compared two at a time.
+BLOCK_ROWS = 1024
+#: How often a bucket with more than a block left over gets another center.
+MORE_CENTERS = 6
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -122,14 +125,16 @@ def _matrix(column, dtype: type, width: int) -> np.ndarray:
 
 
 def _confirm(words: int):
-    """Pairs whose fine signatures agree and whose full sets are similar enough."""
+    """Pairs whose fine signatures, if given, agree and whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Many rows share a bucket's smallest document; its set is kept for the next row.
         build = lru_cache(maxsize=64)(lambda text: shingle_set(text, words))
         for batch in batches:
-            agreeing = (_matrix(batch.column(4), np.uint8, FINE)
-                        == _matrix(batch.column(5), np.uint8, FINE)).mean(axis=1)
             keep = np.zeros(batch.num_rows, bool)
+            agreeing = np.ones(batch.num_rows)
+            if batch.num_columns > 4:
+                agreeing = (_matrix(batch.column(4), np.uint8, FINE)
+                            == _matrix(batch.column(5), np.uint8, FINE)).mean(axis=1)
             for row in np.flatnonzero(agreeing >= FINE_FLOOR):
                 a, b = (build(batch.column(c)[row].as_py()) for c in (2, 3))
                 shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -139,33 +144,38 @@ def _confirm(words: int):
     return run
 
 
-def _links(pairs: DataFrame, near: DataFrame, words: int) -> DataFrame:
-    """Those of the distinct pairs (``a``, ``b``) whose documents are similar enough."""
-    left, right = (near.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"),
-                               F.col("fine").alias(f"fine_{n}")) for n in ("a", "b"))
+def _links(pairs: DataFrame, near: DataFrame, words: int, signed: bool = True) -> DataFrame:
+    """Those of the distinct pairs (``a``, ``b``) whose documents are similar enough.
+
+    Without ``signed`` the fine signatures were compared before and stay behind.
+    """
+    columns = ["text", "fine"] if signed else ["text"]
+    left, right = (near.select(F.col("id").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns])
+                   for n in ("a", "b"))
     return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", "text_a", "text_b", "fine_a", "fine_b")
+            .select("a", "b", *[f"{c}_{n}" for c in columns for n in ("a", "b")])
             .mapInArrow(_confirm(words), "a long, b long").checkpoint())
 
 
 def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of one bucket tile that lie in different groups and have similar signatures.
 
-    Rows arrive sorted by bucket and tile.  Visitors are compared with the tile's
-    residents, and in the first tile also with one another.  A pair that shares several
+    Rows arrive sorted by bucket and tile.  A tile holds two blocks, told apart by
+    ``second``, or one block that is compared with itself.  A pair that shares several
     buckets is reported for the first of them only.
     """
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
-        visits = rows["visitor"].to_numpy()
+        second = rows["second"].to_numpy()
         fine = _matrix(rows["fine"], np.uint8, FINE)
         places = _matrix(rows["buckets"], np.int64, BANDS)
         earlier = places[:, :int(np.argmax(places[0] == rows["bucket"][0].as_py()))]
-        partners = ~visits if rows["tile"][0].as_py() else np.ones(len(ids), bool)
+        alone = not second.any()
         found = [np.empty((0, 2), np.int64)]
-        for i in np.flatnonzero(visits):
-            others = np.flatnonzero(partners & (groups != groups[i]) & (~visits | (ids < ids[i])))
-            others = others[(fine[others] == fine[i]).mean(axis=1) >= FINE_FLOOR]
+        for i in np.flatnonzero(~second):
+            others = np.flatnonzero((groups != groups[i]) & (ids < ids[i] if alone else second))
+            equal = np.bitwise_count((fine[others] == fine[i]).view(np.uint64)).sum(axis=1)
+            others = others[equal >= FINE_FLOOR * FINE]
             others = others[~(earlier[others] == earlier[i]).any(axis=1)]
             found.append(np.stack([np.full(len(others), ids[i]), ids[others]], axis=1))
         both = np.concatenate(found)
@@ -186,31 +196,60 @@ def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pairs(held)
 
 
-def _open_pairs(members: DataFrame, near: DataFrame, components: DataFrame,
-                tested: DataFrame) -> DataFrame:
-    """Pairs in one bucket but not yet in one group that were never compared.
+def _open_buckets(members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members with their group, and the buckets holding several groups.
 
-    The members outside a bucket's first group visit every tile of the bucket; the first
-    group's members stay in theirs.  Work grows with the members left over, not with
-    the square of the bucket.
+    Of each such bucket: its ``largest`` group, that group's members (``inside``) and the
+    others (``outside``).
     """
-    # ``mixed`` is stored before it is joined: Spark splits a hot bucket only between
-    # two plain shuffles.
     grouped = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "bucket", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("component").alias("first"),
-        F.max("component").alias("last")).where("size > 2 and first != last").checkpoint()
-    tiles = F.ceil(F.col("size") / TILE_ROWS).cast("int")
-    visitor = F.col("component") != F.col("first")
-    placed = (grouped.join(mixed, "bucket")
-              .withColumn("visitor", visitor)
-              .withColumn("tile", F.explode(F.when(visitor, F.sequence(F.lit(0), tiles - 1))
-                                            .otherwise(F.array(F.pmod(F.xxhash64("id"), tiles)
-                                                               .cast("int")))))
-              .join(near.select("id", "fine", "buckets"), "id"))
+    # Stored before it is joined: Spark splits a hot bucket only between two plain shuffles.
+    mixed = grouped.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"), F.max("count").alias("inside"),
+        F.sum("count").alias("size"), F.count("*").alias("groups")).where(
+        "size > 2 and groups > 1").select(
+        "bucket", "largest", "inside", (F.col("size") - F.col("inside")).alias("outside"))
+    return grouped, mixed.checkpoint()
+
+
+def _center_pairs(grouped: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs of one member outside its bucket's largest group with all others outside it."""
+    left_over = grouped.join(crowded, "bucket").where("component != largest").select(
+        "bucket", "id", "component")
+    centers = left_over.groupBy("bucket").agg(
+        F.min_by("id", F.xxhash64("id")).alias("center"),
+        F.min_by("component", F.xxhash64("id")).alias("own")).checkpoint()
+    return (left_over.join(centers, "bucket").where("component != own")
+            .select(F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b"))
+            .distinct())
+
+
+def _tiles(grouped: DataFrame, mixed: DataFrame) -> DataFrame:
+    """A row for each tile in which a member is compared.
+
+    The members outside a bucket's largest group fill its first blocks, that group the
+    rest.  Each of the first blocks meets itself and every later block.
+    """
+    left_over = F.col("component") != F.col("largest")
+    first, rest = (F.ceil(F.col(c) / BLOCK_ROWS) for c in ("outside", "inside"))
+    own = F.when(left_over, F.pmod(F.xxhash64("id"), first)).otherwise(
+        first + F.pmod(F.xxhash64("id"), rest))
+    return (grouped.join(mixed, "bucket")
+            .withColumn("own", own).withColumn("blocks", first + rest)
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.when(left_over, first + rest).otherwise(first) - 1)))
+            .select("bucket", "id", "component", (F.col("other") < F.col("own")).alias("second"),
+                    (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
+                    .alias("tile")))
+
+
+def _open_pairs(grouped: DataFrame, mixed: DataFrame, near: DataFrame,
+                tested: DataFrame) -> DataFrame:
+    """Pairs in one bucket but not yet in one group that were never compared."""
+    placed = _tiles(grouped, mixed).join(near.select("id", "fine", "buckets"), "id")
     return (placed.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-            .select("bucket", "tile", "id", "component", "visitor", "fine", "buckets")
+            .select("bucket", "tile", "id", "component", "second", "fine", "buckets")
             .mapInArrow(_across_groups, "a long, b long").distinct()
             .join(tested, ["a", "b"], "left_anti"))
 
@@ -256,9 +295,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     links = _links(proposed, near, shingle_words)
     components = connected_components(links, "a", "b").checkpoint()
 
-    more = _open_pairs(members, near, components, proposed).checkpoint()
+    grouped, mixed = _open_buckets(members, components)
+    for _ in range(MORE_CENTERS):
+        crowded = mixed.where(F.col("outside") > BLOCK_ROWS)
+        if crowded.isEmpty():
+            break
+        pairs = _center_pairs(grouped, crowded).join(proposed, ["a", "b"], "left_anti").checkpoint()
+        proposed = proposed.unionByName(pairs)
+        found = _links(pairs, near, shingle_words)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        components = connected_components(links, "a", "b").checkpoint()
+        grouped, mixed = _open_buckets(members, components)
+
+    more = _open_pairs(grouped, mixed, near, proposed).checkpoint()
     if not more.isEmpty():
-        links = links.unionByName(_links(more, near, shingle_words))
+        links = links.unionByName(_links(more, near, shingle_words, signed=False))
         components = connected_components(links, "a", "b").checkpoint()
 
     of_set = (sets.join(components, "node", "left")
