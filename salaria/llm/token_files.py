@@ -50,9 +50,13 @@ _BLOCKS = ("shard int, block long, block_start long, doc_ids array<long>, length
 
 
 def _stem(word: str) -> tuple[str, str]:
-    """A word without case and final mark, where both are sure to be apart from its letters."""
-    stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
-    return stem.lower() if stem.isascii() else stem, mark
+    """An ASCII letter run without case and final mark; any other word as it is.
+
+    Case matters in special strings, and other letters may normalise to a letter and a
+    mark that joins the final one.
+    """
+    stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+    return (stem.lower(), mark) if stem.isascii() and stem.isalpha() else (word, "")
 
 
 class WordCachingEncoder:
@@ -79,7 +83,7 @@ class WordCachingEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {"": b""}
             new = list(set().union(*split) - self.known.keys())
-        # A letter run keeps its ids when a full stop or comma follows, and ASCII case is ignored.
+        # An ASCII letter run keeps its ids in any case and when a full stop or comma follows.
         stems = {w: _stem(w) for w in new}
         fresh = list({stem for stem, _ in stems.values()} - self.known.keys() | {".", ","})
         for start in range(0, len(fresh), 10_000):
