@@ -29,6 +29,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
                    r"(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC"}.items() for country in countries.split()}
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a confirmed span before its context is read.
@@ -76,6 +83,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; a match may run on into the words after one, or start before it.
+
+    Of the ends at group borders the one with the country's length is tried first, then
+    the longest.
+    """
+    m = _IBAN.search(text)
+    while m:
+        start, wanted = m.start(), _IBAN_LENGTHS.get(m[0][:2])
+        ends = [m.end(), *(e for e in range(m.end() - 1, start, -1) if text[e] == " ")]
+        ends.sort(key=lambda e: e - start - text.count(" ", start, e) != wanted)
+        end = next((e for e in ends if iban_valid(text[start:e])), None)
+        if end:
+            yield start, end
+        m = _IBAN.search(text, end or start + 1)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -95,7 +119,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text)
                   if 10 <= len(_digits(m[0])) <= 15]
-    found += [("iban", *m.span()) for m in _IBAN.finditer(text) if iban_valid(m[0])]
+    found += [("iban", *span) for span in _ibans(text)]
     found += [("identity", *m.span()) for m in _IDENTITY.finditer(text)]
 
     spans = []
