@@ -2,9 +2,8 @@
 
 Assignments to a secret's name, access key ids and long hexadecimal strings are found
 by pattern.  Other credentials have no pattern but still a format.  From labelled
-examples of each format a probabilistic automaton is learned, and every long mixed
-string in the corpus is scored by how much likelier the best format spells it than
-ordinary text does.
+examples of each format a probabilistic automaton is learned, and every string with a
+letter is scored by how much likelier the best format spells it than ordinary text does.
 """
 
 from __future__ import annotations
@@ -30,9 +29,18 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["'
                      r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]+")
 _PLAIN = re.compile(r"[A-Za-z]{4,}")
 
+_COMMON = """about after again also among because before between called chapter children city
+company could country depth different during education every example family first follow from
+government group have history house important information just know language large life made
+many might more most music national never number often other people place point power president
+problem program public question right school section should small some state still such system
+than that their there these they thing think this through time under university until very
+water week well were what when where which while with without word work world would year young
+""".split()
+
 #: Publicly documented token formats: prefix, alphabet and length of what follows.
 KNOWN_FORMATS = {
     "github token": ("ghp_", string.ascii_letters + string.digits, 36),
@@ -47,6 +55,9 @@ EXAMPLES_PER_FORMAT = 300
 EXAMPLE_DOCS = 20_000
 #: Log-likelihood a character by which a format must beat ordinary text.
 LEAST_ADVANTAGE = 1.5
+#: The same for the whole string, so that a short one must be all the more unlike text.
+LEAST_EVIDENCE = 30.0
+CACHED_STRINGS = 200_000
 
 
 def _base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -62,12 +73,27 @@ class CredentialScanner:
     def __init__(self, examples: Mapping[str, Sequence[str]], ordinary: Sequence[str]):
         self.formats = {kind: FormatAutomaton(own) for kind, own in examples.items() if own}
         self.ordinary = FormatAutomaton(ordinary or ["text"])
+        self._known: dict[str, bool] = {}
 
     def advantage(self, text: str) -> float:
         """How much likelier, per character, the best format spells ``text`` than plain words do."""
         best = max((f.log_likelihood(text) for f in self.formats.values()), default=-math.inf)
         return (best - self.ordinary.log_likelihood(text)) / max(1, len(text))
 
+    def is_credential(self, text: str) -> bool:
+        """Whether a format spells ``text`` much likelier than plain words do."""
+        known = self._known.get(text)
+        if known is None:
+            # No format is likelier than certain, so most words need no look at the formats.
+            known = (-self.ordinary.log_likelihood(text) >= LEAST_EVIDENCE
+                     and any(c.isalpha() for c in text)
+                     and self.advantage(text) >= max(LEAST_ADVANTAGE, LEAST_EVIDENCE / len(text)))
+            if len(self._known) >= CACHED_STRINGS:
+                self._known.clear()
+            if len(text) <= 100:
+                self._known[text] = known
+        return known
+
     def scan(self, text: str | None) -> list[dict]:
         """Spans by start and then kind; null and empty texts have none."""
         if not text:
@@ -76,9 +102,8 @@ class CredentialScanner:
                  for kind, start, end, value in _base_spans(text)]
         for m in _CANDIDATE.finditer(text):
             own = m[0]
-            if (any("0" <= c <= "9" for c in own) and any(c.isalpha() for c in own)
-                    and not any(a < m.end() and m.start() < b for _, a, b, _ in found)
-                    and self.advantage(own) >= LEAST_ADVANTAGE):
+            if (self.is_credential(own)
+                    and not any(a < m.end() and m.start() < b for _, a, b, _ in found)):
                 found.append(("format", *m.span(), self._score(own)))
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         return [dict(zip(("kind", "start", "end", "score"), s, strict=True)) for s in found]
@@ -118,6 +143,8 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id",
         own = F.filter("e.found", lambda v, k=kind: v.startswith(f"{k} "))
         examples[kind] = [v.partition(" ")[2] for v in some(own, EXAMPLES_PER_FORMAT)]
     words = some(F.col("e.words"), 10 * EXAMPLES_PER_FORMAT)
+    # A small corpus, or one in another script, may have too few words to learn from.
+    words += [form for w in _COMMON for form in (w, w.capitalize(), w.upper())]
     # Paths, file names and identifiers are words too, joined by marks and numbered.
     parts = [w if draw.random() < 0.6 else str(draw.randrange(10 ** draw.randrange(1, 5)))
              for w in words * 2]
