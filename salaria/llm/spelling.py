@@ -54,7 +54,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
 
 def _path(word: str) -> Iterator[tuple[int, int, int]]:
     """(position, node, next letter or 0 at the end) along the later half of a word."""
-    node, first = 1, max(0, (len(word) - 2) // 2)
+    node, first = 1, (len(word) - 1) // 2
     for at, letter in enumerate([*map(ord, word), 0]):
         if at >= first:
             yield at, node, letter
@@ -102,9 +102,10 @@ def _trie(words: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     links.select(F.col("link.a.node").alias("node"), _part("text", start).alias("head"),
                  _part("text", start, end - start).alias("label"),
                  F.col("link.b.node").alias("child")).distinct().write.parquet(f"{run}/edges")
-    own = paths.select("word", "text", F.explode("stops").alias("stop")).select(
-        "word", "text", F.col("stop.at").alias("at"), F.col("stop.node").alias("node")).where(
-        F.col("at") >= F.floor((F.char_length("text") - 1) / 2))
+    # Of n letters, n - 1 at least are shared from the two ends together.
+    half = F.floor((F.char_length("text") + 1 - F.col("side")) / 2)
+    own = paths.select("word", "text", half.alias("half"), F.explode("stops").alias("stop")).where(
+        "stop.at >= half").select("word", "text", F.col("stop.at").alias("at"), F.col("stop.node").alias("node"))
     ends = paths.select(F.element_at("stops", -1)["node"].alias("node"),
                         F.col("word").alias("near"), F.col("n").alias("near_n"))
     return spark.read.parquet(f"{run}/edges"), own, ends
