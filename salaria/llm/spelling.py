@@ -13,7 +13,6 @@ of a path, where few words are left on a node.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,18 +22,24 @@ from pyspark.sql import functions as F
 
 from salaria.session import new_run_dir
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 MIN_LETTERS = 6
 MIN_COUNT = 5
 #: A word's form is a neighbour this many times as frequent.
 FORM_RATIO = 5
 
-_LOWER = {c: c + 32 for c in range(65, 91)}
+#: Latin-1 letters from A to ÿ, A-Z in lower case; a blank for everything else.
+_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32
+                 for c in range(256))
 _PRIME, _BASE = (1 << 61) - 1, 1_000_003
 _STEP = pa.schema([("key", pa.binary()), ("side", pa.int32()), ("at", pa.int32()),
                    ("node", pa.int64()), ("letter", pa.int32())])
 
 
+def letter_runs(text: str) -> bytes:
+    """A text in Latin-1 with a blank for each code point that is no letter, A-Z as a-z."""
+    return text.encode("latin-1", "replace").translate(_LETTERS)
+
+
 def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """(``word``, ``n``): runs of letters in all whole texts, A-Z counted as a-z."""
@@ -42,8 +47,8 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
         for batch in batches:
             counts = Counter()
             for text in batch.column(0):
-                counts.update(LETTERS.findall(text.as_py() or ""))
-            found = [(w.translate(_LOWER), n) for w, n in counts.items() if len(w) >= min_letters]
+                counts.update(letter_runs(text.as_py() or "").split())
+            found = [(w.decode("latin-1"), n) for w, n in counts.items() if len(w) >= min_letters]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())],
                 ["word", "n"])
