@@ -12,32 +12,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salaria.functions import dec, ntz_literal
-from salaria.session import new_run_dir, shared_dir
+from salaria.functions.json import has_field, json_int, json_text, json_type, with_json
+from salaria.session import new_run_dir
 from salaria.sources.tables import read_table
 
 AS_OF = dt.date(2026, 6, 30)
 
-# Fields of a player document; numbers arrive as text so a quoted number still parses.
-PLAYER_FIELDS = ["nombre", "nacionalidad", "posicion", "goles", "asistencias", "partidos", "lesiones"]
-INJURY = T.StructType([T.StructField("lugar", T.StringType()),
-                       T.StructField("descripcion", T.StringType()),
-                       T.StructField("duracion", T.StringType())])
-_RAW_PLAYER = T.StructType([
-    T.StructField("nombre", T.StringType()),
-    T.StructField("nacionalidad", T.StringType()),
-    T.StructField("posicion", T.StringType()),
-    T.StructField("goles", T.StringType()),
-    T.StructField("asistencias", T.StringType()),
-    T.StructField("partidos", T.StringType()),
-    T.StructField("lesiones", T.ArrayType(INJURY)),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
-
 # --------------------------------------------------------------------------- listings
 
 def match_path(df: DataFrame, **conditions) -> DataFrame:
@@ -95,18 +78,19 @@ def classify_listings(listings: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Every listing with ``is_valid`` and the first failing check as ``reason``.
 
     Repeated ids (all copies), negative prices and reviews after ``as_of`` are
-    rejected; missing optional fields are fine.  Copies are counted with a
-    partially aggregated group-by joined back, not a window.
+    rejected; missing optional fields are fine.
     """
-    copies = listings.groupBy("_id").agg(F.count(F.lit(1)).alias("_copies"))
+    # Only repeated ids are joined back, so the documents themselves need not be shuffled.
+    copies = listings.groupBy("_id").agg(F.count(F.lit(1)).alias("_copies")).where(
+        "_copies > 1").withColumnRenamed("_id", "_repeated")
     after = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    reason = (F.when(F.col("_copies") > 1, "DUPLICATE_ID")
+    reason = (F.when(F.col("_copies").isNotNull(), "DUPLICATE_ID")
               .when(F.col("price") < dec(0), "BAD_PRICE")
               .when(F.col("first_review") >= ntz_literal(after), "FUTURE_REVIEW"))
-    return (listings.join(copies, "_id", "inner")
+    return (listings.join(copies, F.col("_id").eqNullSafe(F.col("_repeated")), "left")
             .withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())
-            .drop("_copies"))
+            .drop("_copies", "_repeated"))
 
 
 def load_listings(spark: SparkSession, listings: DataFrame, out_dir: str,
@@ -127,31 +111,27 @@ def load_listings(spark: SparkSession, listings: DataFrame, out_dir: str,
 def parse_players(docs: DataFrame) -> DataFrame:
     """Typed player rows from raw JSON text; invalid JSON is kept with ``is_valid`` false.
 
-    Missing fields are NULL and unknown fields are ignored; a number given as a
-    quoted digit string is read as its integer; ``\\u`` escapes decode like
-    raw text.  ``has_<field>`` tells whether the document carried the field.
+    Only the text's validity decides: missing fields and fields of another type are NULL and
+    unknown fields are ignored.  A number given as a quoted digit string is read as its
+    integer; ``\\u`` escapes decode like raw text; of repeated fields the last counts.
+    ``has_<field>`` tells whether the document carried the field.
     """
-    parsed = F.from_json("doc", _RAW_PLAYER, {"mode": "PERMISSIVE",
-                                               "columnNameOfCorruptRecord": "_corrupt_record"})
-    keys = F.json_object_keys("doc")
-    rows = docs.select("doc_id", "lote", parsed.alias("p"), keys.alias("_keys"))
-    valid = F.col("p").isNotNull() & F.col("p._corrupt_record").isNull() & F.col("_keys").isNotNull()
-
-    def field(name: str, cast: str | None = None) -> Column:
-        c = F.col(f"p.{name}")
-        if cast:
-            c = F.trim(c).try_cast(cast)
-        return F.when(valid, c).alias(name)
+    player = F.col("player")
 
-    def present(name: str) -> Column:
-        return F.when(valid, F.array_contains(F.col("_keys"), name)).alias(f"has_{name}")
+    def injury(value: Column) -> Column:
+        return F.when(json_type(value) == "object", F.struct(
+            *[json_text(value, f"$.{name}").alias(name) for name in ("lugar", "descripcion", "duracion")]))
 
-    return rows.select(
-        "doc_id", "lote", field("nombre"), field("nacionalidad"), field("posicion"),
-        field("goles", "int"), field("asistencias", "int"), field("partidos", "int"),
-        field("lesiones"), valid.alias("is_valid"),
-        F.when(valid, F.lit(None).cast("string")).otherwise(F.lit("JSON_INVALIDO")).alias("reason"),
-        present("asistencias"), present("partidos"), present("lesiones"))
+    injuries = F.transform(F.try_variant_get(player, "$.lesiones", "array<variant>"), injury)
+    valid = player.isNotNull()
+    return with_json(docs, "doc", "player").select(
+        "doc_id", "lote",
+        *[json_text(player, f"$.{name}").alias(name) for name in ("nombre", "nacionalidad", "posicion")],
+        *[json_int(player, f"$.{name}").alias(name) for name in ("goles", "asistencias", "partidos")],
+        injuries.alias("lesiones"), valid.alias("is_valid"),
+        F.when(~valid, "JSON_INVALIDO").alias("reason"),
+        *[F.when(valid, has_field(player, f"$.{name}")).alias(f"has_{name}")
+          for name in ("asistencias", "partidos", "lesiones")])
 
 
 def ingest_players(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
@@ -176,8 +156,10 @@ def insert_batches(spark: SparkSession, players: DataFrame, collection_dir: str)
     except AnalysisException:
         existing = new.select("doc_id").limit(0)
     new = new.join(existing, "doc_id", "left_anti")
-    shared_dir(spark)
-    new = new.checkpoint()
+    # Stored by lote, so that appending one reads only its own documents.
+    waiting = f"{new_run_dir(spark, 'player-batches')}/new"
+    new.write.partitionBy("lote").parquet(waiting)
+    new = spark.read.schema(new.schema).parquet(waiting)
     for row in new.select("lote").distinct().orderBy("lote").toLocalIterator():
         (new.filter(F.col("lote").eqNullSafe(row["lote"]))
          .write.mode("append").partitionBy("lote").parquet(collection_dir))

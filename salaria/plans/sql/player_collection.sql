@@ -2,8 +2,7 @@
 -- with its parsed fields and whether it carried the optional fields.
 WITH p AS (
     SELECT doc_id, lote, doc,
-           CASE WHEN coalesce(json_valid(doc), false)
-                THEN json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' ELSE false END AS ok
+           coalesce(json_valid(doc), false) AS ok
     FROM player_docs),
 v AS (SELECT doc_id, lote, doc AS jdoc FROM p WHERE ok)
 SELECT doc_id, lote,

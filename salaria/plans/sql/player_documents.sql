@@ -1,8 +1,7 @@
--- Raw player JSON parsed into typed rows; documents that are not valid JSON objects are invalid.
+-- Raw player JSON parsed into typed rows; texts that are not valid JSON are invalid.
 WITH p AS (
     SELECT doc_id, lote, doc,
-           CASE WHEN coalesce(json_valid(doc), false)
-                THEN json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' ELSE false END AS ok
+           coalesce(json_valid(doc), false) AS ok
     FROM player_docs),
 v AS (
     SELECT doc_id, lote, ok, CASE WHEN ok THEN doc END AS jdoc FROM p)

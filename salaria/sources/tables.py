@@ -125,6 +125,33 @@ SCHEMAS: dict[str, T.StructType] = {
     "player_docs": PLAYER_DOCS,
 }
 
+# The bookstore's sales tables; text lengths are among the load rules.
+BOOKSTORE: dict[str, T.StructType] = {
+    "Customer": T.StructType([
+        T.StructField("CustomerID", T.IntegerType()),
+        T.StructField("FirstName", T.StringType()),
+        T.StructField("LastName", T.StringType()),
+    ]),
+    "OrderHeader": T.StructType([
+        T.StructField("OrderID", T.IntegerType()),
+        T.StructField("CustomerID", T.IntegerType()),
+        T.StructField("OrderDate", T.DateType()),
+    ]),
+    "Promotion": T.StructType([
+        T.StructField("PromotionID", T.IntegerType()),
+        T.StructField("PromotionCode", T.StringType()),
+        T.StructField("PromotionStartDate", T.DateType()),
+        T.StructField("PromotionEndDate", T.DateType()),
+    ]),
+    "OrderItem": T.StructType([
+        T.StructField("OrderID", T.IntegerType()),
+        T.StructField("OrderItem", T.IntegerType()),
+        T.StructField("TitleID", T.IntegerType()),
+        T.StructField("Quantity", T.IntegerType()),
+        T.StructField("ItemPrice", T.DecimalType(5, 2)),
+    ]),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table in a data folder holding one Parquet file or folder per table."""
@@ -138,3 +165,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the types of its own files, which may differ from the declared ones."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -89,3 +89,33 @@ def test_match_path_is_exact_equality_on_both_paths(spark):
     listings = spark.createDataFrame(rows, T.LISTINGS)
     got = M.match_path(listings, property_type="House", address__country="Colombia")
     assert [r["_id"] for r in got.collect()] == ["1"]
+
+
+def test_only_invalid_json_is_rejected(spark):
+    # Texts made up for the test: fields of other types, and text after the document.
+    texts = {
+        '{"nombre": "A", "lesiones": "none", "goles": 2.5, "partidos": true, "posicion": 4}':
+            ("A", None, None, None, None),
+        '{"nombre": "A", "goles": 1, "goles": " 2 ", "lesiones": [{"lugar": "pie", "duracion": 3}, 7]}':
+            ("A", None, 2, None, [("pie", None, None), None]),
+        '{"nombre": null, "partidos": 99999999999}': (None, None, None, None, None),
+        "[1, 2]": (None,) * 5, " 5 ": (None,) * 5, "{}": (None,) * 5,
+    }
+    invalid = ['{"nombre": "B"} sobra', '{"nombre": "B"}{"nombre": "C"}', '{"nombre": "B"},{"nombre": "C"}',
+               "{}],[{}", '{},"value":{}', "{}}", "", "  ", None, "{'a': 1}", '{"a": 01}', '{"a": 1']
+    docs = spark.createDataFrame([(i, 1, t) for i, t in enumerate([*texts, *invalid])], T.PLAYER_DOCS)
+    rows = M.parse_players(docs).orderBy("doc_id").collect()
+    for row, want in zip(rows, texts.values()):
+        injuries = row.lesiones and [i and tuple(i) for i in row.lesiones]
+        assert (row.nombre, row.posicion, row.goles, row.partidos, injuries) == want
+        assert row.is_valid and row.reason is None
+    assert rows[2].has_partidos and not rows[2].has_lesiones and rows[0].has_lesiones
+    assert {(r.is_valid, r.reason, r.nombre, r.has_lesiones) for r in rows[len(texts):]} == {
+        (False, "JSON_INVALIDO", None, None)}
+
+
+def test_listings_without_id_are_kept(spark):
+    rows = spark.createDataFrame([(i, "n", None, "House", None, None, None, 0, None)
+                                  for i in (None, None, "1")], T.LISTINGS)
+    assert sorted(str(r.reason) for r in M.classify_listings(rows).collect()) == [
+        "DUPLICATE_ID", "DUPLICATE_ID", "None"]
