@@ -27,15 +27,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salaria.functions import completed_years, dec, format_money, ntz_literal, shift_date
-from salaria.operators.ordering import positions_within
+from salaria.operators.ordering import number_stored, positions_within, store_with_places
 from salaria.sources.tables import read_table
 
 AS_OF = dt.date(2026, 6, 30)
@@ -61,6 +64,8 @@ STAFF = (SALARIED, HOURLY)
 CONTRACTS = (SALARIED, HOURLY, CONTRACTOR)
 NORMAL, NIGHT, SUNDAY, SUNDAY_NIGHT = "NORMAL", "NOCTURNA", "DOMINICAL", "NOCTURNA_DOM"
 HOUR_TYPES = (NORMAL, NIGHT, SUNDAY, SUNDAY_NIGHT)
+HOUR_TOTALS = {"normal_hours": NORMAL, "night_hours": NIGHT, "sunday_hours": SUNDAY,
+               "sunday_night_hours": SUNDAY_NIGHT}
 ACTIVE_EMPLOYEE, ACTIVE_GARNISHMENT, ACTIVE_LOAN = "ACTIVO", "ACTIVO", "ACTIVA"
 CLIMATE_SITE, VOLUNTARY_SITE, VOLUNTARY_OPT_IN = "SMA", "BOG", "S"
 
@@ -142,14 +147,16 @@ def _narrow(col: Column) -> Column:
     return F.when(_fits(col), col).cast(MONEY)
 
 
+def hours_by_type(prefix: str = "", kept: Column | None = None) -> list[Column]:
+    """Sums of the hours of each type, over the rows ``kept`` if given."""
+    wanted = F.lit(True) if kept is None else kept
+    return [F.sum(F.when((F.col("tipo_hora") == kind) & wanted, F.col("cantidad_horas")))
+            .cast(HOURS).alias(prefix + name) for name, kind in HOUR_TOTALS.items()]
+
+
 def _hours_by_period(hours: DataFrame, periods: list[str]) -> DataFrame:
-    kind, qty = F.col("tipo_hora"), F.col("cantidad_horas")
     return (hours.filter(F.col("id_quincena").isin(periods))
-            .groupBy("id_empleado", "id_quincena").agg(
-                F.sum(F.when(kind == NORMAL, qty)).cast(HOURS).alias("normal_hours"),
-                F.sum(F.when(kind == NIGHT, qty)).cast(HOURS).alias("night_hours"),
-                F.sum(F.when(kind == SUNDAY, qty)).cast(HOURS).alias("sunday_hours"),
-                F.sum(F.when(kind == SUNDAY_NIGHT, qty)).cast(HOURS).alias("sunday_night_hours")))
+            .groupBy("id_empleado", "id_quincena").agg(*hours_by_type()))
 
 
 def _per_employee_children(pay: PayTables, as_of: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -163,16 +170,23 @@ def _per_employee_children(pay: PayTables, as_of: dt.date) -> tuple[DataFrame, D
     return sanctions, garnish, loans
 
 
+def _site_bonus(params: dict[str, Decimal]) -> Column:
+    at_site = F.col("tipo_contrato").isin(*STAFF) & (F.col("cod_sede") == CLIMATE_SITE)
+    return F.when(at_site, dec(params["BONO_CLIMA_SMA"])).otherwise(dec(0)).cast(WIDE)
+
+
 def compute_pay(pay: PayTables, targets: DataFrame, periods: list[str], params: dict[str, Decimal],
-                as_of: dt.date = AS_OF) -> DataFrame:
+                as_of: dt.date = AS_OF, hour_totals: DataFrame | None = None) -> DataFrame:
     """All earnings, deductions and net for each (id_empleado, id_quincena) target.
 
     ``targets`` holds the pairs to compute, either as bare pairs (joined to the
     employees table, unknown employees dropped) or as employee rows that
     already carry an ``id_quincena`` column, which saves a second scan of the
-    employees table.  ``periods`` lists the periods used, so the time-clock
-    scan reads only those periods.  Columns ending in ``_w`` are the wide,
-    rounded values used for overflow checks.
+    employees table.  There ``id_quincena`` may also be a list of periods; it is expanded
+    after everything known per employee has been joined.  ``periods`` lists the periods
+    used, so the time-clock scan reads only those; ``hour_totals`` holds the hours of each
+    pair where they are totalled already.  Columns ending in ``_w`` are the wide, rounded
+    values used for overflow checks.
     """
     p = {k: dec(v) for k, v in params.items()}
     sanctions, garnish, loans = _per_employee_children(pay, as_of)
@@ -181,11 +195,13 @@ def compute_pay(pay: PayTables, targets: DataFrame, periods: list[str], params:
     else:
         emp = pay.employees.select(*EMPLOYEE_COLUMNS)
         rows = targets.select("id_empleado", "id_quincena").join(emp, "id_empleado", "inner")
-    rows = (rows
-            .join(_hours_by_period(pay.hours, periods), ["id_empleado", "id_quincena"], "left")
-            .join(sanctions, "id_empleado", "left")
-            .join(garnish, "id_empleado", "left")
+    rows = (rows.join(sanctions, "id_empleado", "left").join(garnish, "id_empleado", "left")
             .join(loans, "id_empleado", "left"))
+    if isinstance(rows.schema["id_quincena"].dataType, T.ArrayType):
+        rows = rows.withColumn("id_quincena", F.explode("id_quincena"))
+    if hour_totals is None:
+        hour_totals = _hours_by_period(pay.hours, periods)
+    rows = rows.join(hour_totals, ["id_empleado", "id_quincena"], "left")
 
     s, kind = F.col("salario_base"), F.col("tipo_contrato")
     salaried, hourly, contractor = kind == SALARIED, kind == HOURLY, kind == CONTRACTOR
@@ -224,9 +240,7 @@ def compute_pay(pay: PayTables, targets: DataFrame, periods: list[str], params:
                    .when(monthly <= dec(2) * p["SMLMV"], p["AUX_TRANSPORTE"] / dec(2))
                    .otherwise(dec(0))).cast(WIDE)
 
-    staff = kind.isin(*STAFF)
-    site_w = F.when(staff & (F.col("cod_sede") == CLIMATE_SITE), p["BONO_CLIMA_SMA"]) \
-        .otherwise(dec(0)).cast(WIDE)
+    site_w = _site_bonus(params)
 
     rows = rows.select(
         "id_empleado", "id_quincena", "nombre", "tipo_contrato", "cod_sede", "salario_base",
@@ -338,8 +352,9 @@ def transport(computed: DataFrame) -> DataFrame:
     return computed.select("id_empleado", "monthly_pay", _money("transport_w").alias("transport"))
 
 
-def site_bonus(computed: DataFrame) -> DataFrame:
-    return computed.select("id_empleado", "cod_sede", _money("site_w").alias("site_bonus"))
+def site_bonus(employees: DataFrame, params: dict[str, Decimal]) -> DataFrame:
+    """Climate bonus of staff at the site that has one; needs nothing but the employees."""
+    return employees.select("id_empleado", "cod_sede", _narrow(_site_bonus(params)).alias("site_bonus"))
 
 
 def gross(computed: DataFrame) -> DataFrame:
@@ -366,12 +381,12 @@ def social_security(computed: DataFrame) -> DataFrame:
                            pick("health_w").alias("health"), pick("pension_w").alias("pension"))
 
 
-def net_pay(computed: DataFrame) -> DataFrame:
+def net_pay(computed: DataFrame, *also: str) -> DataFrame:
     pick = _after_gross
     return computed.select(
         "id_empleado", _money("gross_w").alias("gross"), pick("garnish_net_w").alias("garnishment"),
         pick("loans_net_w").alias("loans"), pick("total_net_w").alias("total_deductions"),
-        pick("net_w").alias("net"), "alert")
+        pick("net_w").alias("net"), "alert", *also)
 
 
 LEDGER_COLUMNS = [
@@ -393,8 +408,10 @@ LOG_SCHEMA = (
     "id_log long, fecha_hora timestamp, operacion string, usuario string, id_empleado long, "
     "detalle string, empleados_ok long, empleados_error long, monto_total decimal(22,2)")
 
+JOURNAL_SCHEMA = "run_id string, event string, at timestamp, usuario string, note string"
 
-def ledger_amounts(computed: DataFrame) -> DataFrame:
+
+def ledger_amounts(computed: DataFrame, *also: str) -> DataFrame:
     """Ledger amount columns of computed rows without errors (after relief)."""
     return computed.filter(F.col("error").isNull()).select(
         "id_empleado", "id_quincena",
@@ -404,7 +421,7 @@ def ledger_amounts(computed: DataFrame) -> DataFrame:
         _money("health_w").alias("deduccion_salud"), _money("pension_w").alias("deduccion_pension"),
         _money("solidarity_w").alias("fondo_solidaridad"), _money("garnish_net_w").alias("embargo"),
         _money("loans_net_w").alias("libranzas"), _money("voluntary_w").alias("aporte_voluntario"),
-        _money("total_net_w").alias("total_deducciones"), _money("net_w").alias("neto"), "alert")
+        _money("total_net_w").alias("total_deducciones"), _money("net_w").alias("neto"), "alert", *also)
 
 
 def pay_slips(pay: PayTables, computed: DataFrame) -> DataFrame:
@@ -534,6 +551,41 @@ def _request_log(checked: DataFrame, batch: DataFrame, user: str, at: dt.datetim
         F.when(paid_out, F.col("neto")).otherwise(0).cast(TOTAL).alias("monto_total"))
 
 
+@contextmanager
+def _recorded(spark: SparkSession, log_path: str, user: str, detail: str) -> Iterator[None]:
+    """Enter a run in the journal and close it; a failing run also leaves an ``ERROR_MASIVO`` row.
+
+    The journal lies beside the log.  A run that was killed stays open there.
+    """
+    run_id, journal = uuid.uuid4().hex, f"{log_path}-runs"
+
+    def enter(event: str, note: str) -> None:
+        now = dt.datetime.now().replace(microsecond=0)
+        spark.createDataFrame([(run_id, event, now, user, note)], JOURNAL_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(journal)
+
+    enter("OPENED", detail)
+    try:
+        yield
+    except Exception as exc:
+        now = dt.datetime.now().replace(microsecond=0)
+        _final_log_row(spark, _max_or_zero(read_log(spark, log_path), "id_log") + 1, user, now,
+                       "ERROR_MASIVO", f"{detail}: {exc}", None, None, None).write.mode("append").parquet(log_path)
+        enter("FAILED", str(exc))
+        raise
+    enter("FINISHED", detail)
+
+
+def run_states(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every payroll run with its last ``state``; ``OPENED`` means running or killed."""
+    journal = spark.read.schema(JOURNAL_SCHEMA).parquet(f"{log_path}-runs")
+    opened = F.col("event") == "OPENED"
+    return journal.groupBy("run_id").agg(
+        F.min("at").alias("opened_at"), F.max("usuario").alias("usuario"),
+        F.max(F.when(opened, F.col("note"))).alias("detail"),
+        F.coalesce(F.max(F.when(~opened, F.col("event"))), F.lit("OPENED")).alias("state"))
+
+
 def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: list[str],
            ledger_path: str, log_path: str, work_path: str, params: dict[str, Decimal],
            as_of: dt.date = AS_OF, user: str = RUN_USER, run_at: dt.datetime | None = None,
@@ -543,46 +595,35 @@ def settle(spark: SparkSession, pay: PayTables, targets: DataFrame, periods: lis
     The batch is written to a fresh folder under ``work_path`` first, so ids, ledger
     rows, rejects and log all derive from one materialized computation and a repeated
     call starts clean.  Ledger rows are appended partitioned by period.  The log is a
-    table of its own: its rows on failures are written before the ledger, and a run that
-    fails at any point leaves an ``ERROR_MASIVO`` row.  With ``requests`` (validated),
-    the log holds the outcome of each request instead of the bulk run's events.
+    table of its own: its rows on failures are written before the ledger.  With ``requests``
+    (validated), the log holds the outcome of each request instead of the bulk run's events.
     """
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
     log_first = _max_or_zero(read_log(spark, log_path), "id_log") + 1
-    try:
-        ledger = read_ledger(spark, ledger_path)
-        # Only the periods being settled matter; the ledger is partitioned by
-        # period, so this reads those partitions and not the whole history.
-        done = ledger.filter(F.col("id_quincena").isin(periods)).select("id_empleado", "id_quincena")
-        todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
-        attempt = f"{work_path}/batch-{uuid.uuid4().hex}"
-        compute_pay(pay, todo, periods, params, as_of).write.parquet(attempt)
-        batch = spark.read.parquet(attempt)
-
-        first_ledger_id = _max_or_zero(ledger, "id_liquidacion") + 1
-        summary = batch.agg(
-            F.count_if(F.col("error").isNull()).alias("ok"),
-            F.count_if(F.col("error").isNotNull()).alias("errors"),
-            F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
-        ok, errors = summary["ok"], summary["errors"]
-        total = summary["net"] if summary["net"] is not None else Decimal("0.00")
-        events = (_log_rows(batch, user, run_at, log_first) if requests is None
-                  else _request_log(requests, batch, user, run_at, log_first))
-        settled = F.col("operacion") == "LIQUIDACION_OK"
-        events.filter(~settled).write.mode("append").parquet(log_path)
-        numbered = positions_within(
-            ledger_amounts(batch), [], [F.col("id_quincena").asc(), F.col("id_empleado").asc()],
-            name="_pos")
-        new_rows = numbered.select(
-            (F.col("_pos") + F.lit(first_ledger_id - 1)).alias("id_liquidacion"),
-            *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
-            ntz_literal(run_at).alias("settled_at"))
-        new_rows.write.mode("append").partitionBy("id_quincena").parquet(ledger_path)
-    except Exception as exc:
-        _final_log_row(spark, _max_or_zero(read_log(spark, log_path), "id_log") + 1, user, run_at,
-                       "ERROR_MASIVO", str(exc), None, None, None
-                       ).write.mode("append").parquet(log_path)
-        raise
+    ledger = read_ledger(spark, ledger_path)
+    # Only the periods being settled matter; the ledger is partitioned by
+    # period, so this reads those partitions and not the whole history.
+    done = ledger.filter(F.col("id_quincena").isin(periods)).select("id_empleado", "id_quincena")
+    todo = targets.join(done, ["id_empleado", "id_quincena"], "left_anti")
+    attempt = f"{work_path}/batch-{uuid.uuid4().hex}"
+    batch = store_with_places(compute_pay(pay, todo, periods, params, as_of), attempt, F.col("error").isNull())
+
+    first_ledger_id = _max_or_zero(ledger, "id_liquidacion") + 1
+    summary = batch.agg(
+        F.count_if(F.col("error").isNull()).alias("ok"),
+        F.count_if(F.col("error").isNotNull()).alias("errors"),
+        F.sum(F.when(F.col("error").isNull(), _money("net_w"))).cast(TOTAL).alias("net")).first()
+    ok, errors = summary["ok"], summary["errors"]
+    total = summary["net"] if summary["net"] is not None else Decimal("0.00")
+    events = (_log_rows(batch, user, run_at, log_first) if requests is None
+              else _request_log(requests, batch, user, run_at, log_first))
+    settled = F.col("operacion") == "LIQUIDACION_OK"
+    events.filter(~settled).write.mode("append").parquet(log_path)
+    numbered = number_stored(ledger_amounts(batch, "place"), first_ledger_id, "id_liquidacion")
+    new_rows = numbered.select(
+        "id_liquidacion", *[c for c in LEDGER_COLUMNS if c not in ("id_liquidacion", "settled_at")],
+        ntz_literal(run_at).alias("settled_at"))
+    new_rows.write.mode("append").partitionBy("id_quincena").parquet(ledger_path)
     if requests is None:
         final_id = max(log_first - 1, _max_or_zero(events, "id_log")) + 1
         detail = f"Periodos {', '.join(periods)}: {ok} liquidados, {errors} con error"
@@ -601,11 +642,12 @@ def settle_period(spark: SparkSession, pay: PayTables, ledger_path: str, log_pat
                   work_path: str, period: str = PERIOD, as_of: dt.date = AS_OF,
                   user: str = RUN_USER, run_at: dt.datetime | None = None) -> SettlementRun:
     """Settle every pending active employee for one period (the bulk run)."""
-    params = load_parameters(pay.parameters)
-    todo = pending(pay, read_ledger(spark, ledger_path), period).withColumn(
-        "id_quincena", F.lit(period))
-    return settle(spark, pay, todo, [period], ledger_path, log_path, work_path, params,
-                  as_of, user, run_at)
+    with _recorded(spark, log_path, user, f"Periodo {period}"):
+        params = load_parameters(pay.parameters)
+        # What is settled already is left out once, by ``settle``.
+        todo = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE).withColumn("id_quincena", F.lit(period))
+        return settle(spark, pay, todo, [period], ledger_path, log_path, work_path, params,
+                      as_of, user, run_at)
 
 
 def settle_requests(spark: SparkSession, pay: PayTables, requests: DataFrame, ledger_path: str,
@@ -615,18 +657,19 @@ def settle_requests(spark: SparkSession, pay: PayTables, requests: DataFrame, le
 
     Returns the settlement run and the failed requests with their error codes.
     """
-    params = load_parameters(pay.parameters)
-    ledger = read_ledger(spark, ledger_path)
-    asked = requests.select("id_quincena").distinct()
-    checked = validate_requests(requests, pay, ledger.join(asked, "id_quincena", "left_semi"))
-    attempt = f"{work_path}/requests-{uuid.uuid4().hex}"
-    checked.write.parquet(attempt)
-    checked = spark.read.parquet(attempt)
-    valid = checked.filter(F.col("error_code").isNull()).select("id_empleado", "id_quincena")
-    periods = [r[0] for r in valid.select("id_quincena").distinct().collect()]
-    run = settle(spark, pay, valid, periods or ["-"], ledger_path, log_path, work_path, params,
-                 as_of, user, requests=checked)
-    return run, checked.filter(F.col("error_code").isNotNull())
+    with _recorded(spark, log_path, user, "Solicitudes"):
+        params = load_parameters(pay.parameters)
+        ledger = read_ledger(spark, ledger_path)
+        asked = requests.select("id_quincena").distinct()
+        checked = validate_requests(requests, pay, ledger.join(asked, "id_quincena", "left_semi"))
+        attempt = f"{work_path}/requests-{uuid.uuid4().hex}"
+        checked.write.parquet(attempt)
+        checked = spark.read.parquet(attempt)
+        valid = checked.filter(F.col("error_code").isNull()).select("id_empleado", "id_quincena")
+        periods = [r[0] for r in valid.select("id_quincena").distinct().collect()]
+        run = settle(spark, pay, valid, periods or ["-"], ledger_path, log_path, work_path, params,
+                     as_of, user, requests=checked)
+        return run, checked.filter(F.col("error_code").isNotNull())
 
 
 def data_periods(pay: PayTables) -> list[str]:
@@ -645,6 +688,12 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
     decided per employee and period, so a restart completes half-settled periods and
     settles nobody twice.  Rejects and a closing summary go to the log.
     """
+    with _recorded(spark, log_path, user, "Todos los periodos"):
+        return _backfill(spark, pay, ledger_path, log_path, work_path, as_of, user)
+
+
+def _backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: str, work_path: str,
+              as_of: dt.date, user: str) -> DataFrame:
     params = load_parameters(pay.parameters)
     remaining = data_periods(pay)
     if not remaining:
@@ -655,8 +704,9 @@ def backfill(spark: SparkSession, pay: PayTables, ledger_path: str, log_path: st
     log_first = _max_or_zero(read_log(spark, log_path), "id_log") + 1
     active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
     order = F.array(*[F.lit(p) for p in remaining])
-    targets = active.withColumn("id_quincena", F.explode(order)).join(
-        ledger.select("id_empleado", "id_quincena"), ["id_empleado", "id_quincena"], "left_anti")
+    done = ledger.groupBy("id_empleado").agg(F.collect_set("id_quincena").alias("_done"))
+    targets = active.join(done, "id_empleado", "left").withColumn(
+        "id_quincena", F.when(F.col("_done").isNull(), order).otherwise(F.array_except(order, "_done")))
     stage = f"{work_path}/staged-{uuid.uuid4().hex}"
     # The computed rows are written once before ids are assigned, so the id
     # numbering reads a plain table and a retried task sees the same rows.
@@ -764,7 +814,7 @@ def period_costs(pay: PayTables, as_of: dt.date = AS_OF,
     params = params or load_parameters(pay.parameters)
     periods = data_periods(pay)
     active = pay.employees.filter(F.col("estado") == ACTIVE_EMPLOYEE)
-    targets = active.withColumn("id_quincena", F.explode(F.array(*[F.lit(p) for p in periods])))
+    targets = active.withColumn("id_quincena", F.array(*[F.lit(p) for p in periods]))
     ok = F.col("error").isNull()
     return compute_pay(pay, targets, periods, params, as_of).groupBy("id_quincena").agg(
         F.count_if(ok).alias("n_settled"),
@@ -808,7 +858,8 @@ def transport_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate bonus per employee."""
-    return site_bonus(_period_job(spark, data_dir)[1])
+    return site_bonus(read_table(spark, data_dir, "pay_employees"),
+                      load_parameters(read_table(spark, data_dir, "pay_parameters")))
 
 
 def gross_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,3 +230,38 @@ def test_every_request_has_one_outcome(spark, pay, scratch):
     rows = run.log.filter("operacion != 'ALERTA_NETO_NEGATIVO'").collect()
     assert sorted((r.operacion, r.id_empleado) for r in rows) == [
         ("ERROR_LIQUIDACION", -5), ("ERROR_LIQUIDACION", known), ("LIQUIDACION_OK", known)]
+
+
+def test_every_failed_run_is_logged_and_a_killed_one_stays_open(spark, pay, scratch):
+    places = (f"{scratch}/ledger", f"{scratch}/log", f"{scratch}/work")
+    short = pay._replace(parameters=pay.parameters.filter("cod_parametro != 'SMLMV'"))
+    asked = spark.createDataFrame([(1, 1, P.PERIOD)], "seq int, id_empleado long, id_quincena string")
+    for run in (lambda: P.settle_period(spark, short, *places), lambda: P.backfill(spark, short, *places),
+                lambda: P.settle_requests(spark, short, asked, *places)):
+        with pytest.raises(ValueError, match="SMLMV"):
+            run()
+    broken = pay._replace(loans=pay.loans.withColumn("cuota_mensual", F.raise_error(F.lit("no loans"))))
+    with pytest.raises(Exception, match="no loans"):
+        P.backfill(spark, broken, *places)
+    log = P.read_log(spark, places[1])
+    assert [r.operacion for r in log.collect()] == ["ERROR_MASIVO"] * 4
+    assert log.filter("detalle like '%SMLMV%'").count() == 3 and log.select("id_log").distinct().count() == 4
+    assert P.read_ledger(spark, places[0]).count() == 0
+
+    class Killed(BaseException):
+        """Ends a run as a killed process does: nothing after it is executed."""
+
+    with pytest.raises(Killed), P._recorded(spark, places[1], "tester", "Periodo X"):
+        raise Killed
+    states = {(r.detail, r.state) for r in P.run_states(spark, places[1]).collect()}
+    assert ("Periodo X", "OPENED") in states and ("Todos los periodos", "FAILED") in states
+
+
+def test_settlement_ids_need_no_range_exchange(spark, scratch):
+    from salaria.operators.ordering import number_stored, store_with_places
+
+    rows = store_with_places(spark.range(0, 1000, 1, 7), f"{scratch}/rows", F.col("id") % 3 == 0).filter("id % 3 = 0")
+    numbered = number_stored(rows, 50, "n")
+    assert sorted(r.n for r in numbered.collect()) == list(range(50, 384))
+    plan = numbered._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan
