@@ -27,12 +27,13 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -42,6 +43,8 @@ from salaria.operators.ordering import dense_rank_within, positions_within
 from salaria.session import new_run_dir
 from salaria.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 AS_OF = dt.date(2026, 6, 30)
 RUN_TAG = "T1-V3-RUN1"
 RUN_USER = "PAYROLL_ADMIN"
@@ -163,8 +166,8 @@ def _flag(cond: Column) -> Column:
 
 # --------------------------------------------------------------------------- diagnose
 
-def diagnose(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) -> DataFrame:
-    """Per employee: tenure, department mean/max/size, gap to the mean, history flag, rank."""
+def compare_salaries(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per employee: tenure, department mean/max/size, gap to the mean, history flag."""
     emp = hr.employees
     stats = department_stats(emp).withColumn(
         "dept_avg_salary", F.round(_exact_mean(), 2).cast(MONEY))
@@ -175,11 +178,9 @@ def diagnose(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) ->
     enriched = _join_null_safe(emp, stats, ["department_id"], "left")
     enriched = enriched.join(recent, "employee_id", "left")
     enriched = enriched.join(depts, "department_id", "left")
-    ranked = dense_rank_within(enriched, ["department_id"], "salary",
-                               F.desc_nulls_first("salary"), name="salary_rank_in_department")
     avg, sal = F.col("dept_avg_salary"), F.col("salary")
     gap = F.when(avg > sal, F.round(F.try_divide(avg - sal, sal) * dec(100), 2)).otherwise(dec(0))
-    return ranked.select(
+    return enriched.select(
         "employee_id", "first_name", "last_name", "job_id", "manager_id", "department_id",
         "department_name", "salary", "hire_date",
         completed_years("hire_date", as_of).alias("years_service"),
@@ -187,8 +188,15 @@ def diagnose(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) ->
         F.col("dept_max").cast(MONEY).alias("dept_max_salary"),
         F.col("dept_n").alias("dept_employee_count"),
         gap.cast(MONEY).alias("pct_gap_to_avg"),
-        _flag(F.col("_recent").isNotNull()).alias("recent_job_history_flag"),
-        F.col("salary_rank_in_department").cast("int"))
+        _flag(F.col("_recent").isNotNull()).alias("recent_job_history_flag"))
+
+
+def diagnose(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) -> DataFrame:
+    """The comparison of each salary with its department, and its rank there."""
+    rows = compare_salaries(hr, policy, as_of)
+    ranked = dense_rank_within(rows, ["department_id"], "salary", F.desc_nulls_first("salary"),
+                               name="salary_rank_in_department")
+    return ranked.select(*rows.columns, F.col("salary_rank_in_department").cast("int"))
 
 
 def _manager_or_exec(job: Column) -> Column:
@@ -211,7 +219,7 @@ def _decision_tests(policy: Policy) -> list[tuple[str, Column]]:
 
 def decide(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF) -> DataFrame:
     """Eligibility, tier percentage and rule per employee, on the diagnosis values."""
-    diag = diagnose(hr, policy, as_of).withColumn(
+    diag = compare_salaries(hr, policy, as_of).withColumn(
         "manager_or_exec_flag", _flag(_manager_or_exec(F.col("job_id"))))
     excluded = F.lit(False)
     for _, test in _decision_tests(policy):
@@ -358,6 +366,21 @@ def change_set(hr: HrTables, policy: Policy = POLICY_3, as_of: dt.date = AS_OF)
         F.when(eligible, rule).alias("rule_applied"))
 
 
+class Applied(NamedTuple):
+    """A stored change set and how many salaries it changes."""
+
+    changes: DataFrame
+    n_changed: int
+
+
+def write_changes(changes: DataFrame, path: str) -> Applied:
+    """Store a change set; changed rows are counted while they are written."""
+    seen = Observation()
+    (changes.observe(seen, F.count_if("changed").alias("n_changed"))
+     .write.mode("errorifexists").parquet(path))
+    return Applied(changes.sparkSession.read.parquet(path), seen.get["n_changed"])
+
+
 def candidate_employees(changes: DataFrame, employee_columns: list[str]) -> DataFrame:
     """The employees table after the update, in its own column order."""
     return changes.select(*employee_columns)
@@ -520,8 +543,7 @@ def run_adjustment(spark: SparkSession, hr: HrTables, root: str, policy: Policy
     changes = change_set(source, policy, as_of)
     # The change set is written once; update, audit and validation read it back,
     # so all three see the same pre-update values even if a task is retried.
-    changes.write.mode("errorifexists").parquet(f"{run_dir}/changes")
-    changes = spark.read.parquet(f"{run_dir}/changes")
+    changes = write_changes(changes, f"{run_dir}/changes").changes
     first_id = 1
     prior_audit = published_audit(spark, root)
     if prior_audit is not None:
@@ -668,17 +690,14 @@ def department_caps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_changes(spark: SparkSession, hr: HrTables, policy: Policy) -> DataFrame:
-    out = new_run_dir(spark, "adjust-candidate")
-    change_set(hr, policy).write.parquet(f"{out}/changes")
-    return spark.read.parquet(f"{out}/changes")
+    return write_changes(change_set(hr, policy), f"{new_run_dir(spark, 'adjust-candidate')}/changes").changes
 
 
 def apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate employees after policy 3, written to a new location.
-
-    The number of changed rows is ``filter(changed).count()`` of the result.
-    """
-    changes = _write_changes(spark, read_hr(spark, data_dir), POLICY_3)
+    """Candidate employees after policy 3, written to a new location; logs how many changed."""
+    path = f"{new_run_dir(spark, 'adjust-candidate')}/changes"
+    changes, n_changed = write_changes(change_set(read_hr(spark, data_dir), POLICY_3), path)
+    log.info("%d salaries changed in %s", n_changed, path)
     return changes.select("employee_id", "department_id", "salary_before", "salary", "changed")
 
 

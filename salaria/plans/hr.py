@@ -13,7 +13,8 @@ from salaria.functions import (completed_years, last_weekday_shifted, month_end,
                                seeded_unit, shift_days, shift_months)
 from salaria.operators.ordering import assign_ids, dense_rank_within, ranks_within
 from salaria.session import new_run_dir
-from salaria.sources.tables import read_table
+from salaria.sources.batches import append_batch, committed_batches, read_batches
+from salaria.sources.tables import EMPLOYEES, read_table
 
 AS_OF = dt.date(2026, 6, 30)
 SEED = 42
@@ -161,13 +162,16 @@ def generate_employees(employees: DataFrame, departments: DataFrame, n: int = 50
         F.col("department_id").cast("int"))
 
 
-def append_generated(spark: SparkSession, employees: DataFrame, departments: DataFrame,
-                     target_path: str, n: int = 5000, as_of: dt.date = AS_OF,
-                     seed: int = SEED) -> DataFrame:
-    """Append generated employees to the employees table at ``target_path``."""
-    generated = generate_employees(employees, departments, n, as_of, seed)
-    generated.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+def append_generated(spark: SparkSession, table_dir: str, departments: DataFrame, batch: str,
+                     n: int = 5000, as_of: dt.date = AS_OF, seed: int = SEED) -> DataFrame:
+    """Append generated employees to the employees in ``table_dir``, a table of batches.
+
+    Returns the rows of the batch.  Calling it again with the same ``batch`` adds nothing.
+    """
+    if batch not in committed_batches(spark, table_dir):
+        employees = read_batches(spark, table_dir, EMPLOYEES)
+        append_batch(generate_employees(employees, departments, n, as_of, seed), table_dir, batch)
+    return read_batches(spark, table_dir, EMPLOYEES, [batch])
 
 
 # --------------------------------------------------------------------------- table jobs
@@ -205,12 +209,10 @@ def empty_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5,000 generated employees appended to a new copy-free employees table."""
-    employees = read_table(spark, data_dir, "employees")
-    target = f"{new_run_dir(spark, 'generated')}/employees"
-    generated = append_generated(spark, employees, read_table(spark, data_dir, "departments"),
-                                 target)
-    return generated
+    """5,000 generated employees, appended to a copy of the employees table."""
+    table = f"{new_run_dir(spark, 'generated')}/employees"
+    append_batch(read_table(spark, data_dir, "employees"), table, "stored")
+    return append_generated(spark, table, read_table(spark, data_dir, "departments"), "generated")
 
 
 def assign_sanction_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 New time-clock files are read as a stream; hours are totalled per (employee,
 period, hour type) in Spark's state store, and every micro-batch writes the
-totals it changed to an append-only update log keyed by batch id.  The current
-totals are the latest row per key.
+totals it changed, keyed by batch id.  Now and then all totals up to a batch are
+written as a snapshot of one row per key, so that reading the current totals costs the
+newest snapshot and the few batches after it, however long the stream has run.
 
 * No watermark drops rows: the key has no event time, so late rows simply
   update their total.
 * Progress and state live in the checkpoint folder; a restarted query resumes
   from the last committed batch and never counts a file twice.
-* A replayed batch overwrites its own ``batch_id`` partition, so the sink is
-  idempotent.
+* A replayed batch overwrites its own ``batch_id`` partition with the same totals, so
+  the sink is idempotent, snapshots included.
+* A snapshot counts only once it is complete.  Nothing is deleted; batches up to the
+  newest snapshot, and older snapshots, are never read again and may be removed.
 """
 
 from __future__ import annotations
@@ -18,9 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salaria.sources.batches import append_batch, committed_batches, read_batches
 from salaria.sources.tables import WORK_HOURS
 
 KEY = ["id_empleado", "id_quincena", "tipo_hora"]
+TOTALS = ("id_empleado long, id_quincena string, tipo_hora string, total_hours decimal(17,2), "
+          "n_rows long, last_recorded_at timestamp_ntz, batch_id long")
+#: Batches between two snapshots of the totals.
+SNAPSHOT_EVERY = 50
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,18 +41,20 @@ def hours_totals(stream: DataFrame) -> DataFrame:
         F.max("registrado_en").alias("last_recorded_at"))
 
 
-def _writer(updates_dir: str):
+def _writer(out_dir: str, snapshot_every: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            append_batch(_latest(batch.sparkSession, out_dir), f"{out_dir}/snapshots", str(batch_id))
     return write_batch
 
 
 def start_hours_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       snapshot_every: int = SNAPSHOT_EVERY):
     """Start the totals stream over time-clock Parquet files in ``source_dir``.
 
-    ``out_dir`` holds the checkpoint and the update log.  With
+    ``out_dir`` holds the checkpoint and the totals table.  With
     ``available_now`` the query processes what is there and stops.
     """
     if not spark.conf.get(STATE_STORE_CONF, None):
@@ -55,19 +65,31 @@ def start_hours_stream(spark: SparkSession, source_dir: str, out_dir: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     writer = (hours_totals(stream).writeStream.outputMode("update")
-              .foreachBatch(_writer(f"{out_dir}/updates"))
+              .foreachBatch(_writer(out_dir, snapshot_every))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest total per key from the update log."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per key with the ``batch_id`` that changed it last."""
+    updates = spark.read.schema(TOTALS).parquet(f"{out_dir}/updates")
+    snapshots = f"{out_dir}/snapshots"
+    newest = max(map(int, committed_batches(spark, snapshots)), default=None)
+    if newest is not None:
+        # The batch id is a folder name, so older batches are not even opened.
+        updates = updates.where(F.col("batch_id") > newest).unionByName(
+            read_batches(spark, snapshots, TOTALS, [str(newest)]))
     latest = updates.groupBy(*KEY).agg(F.max_by(
-        F.struct("total_hours", "n_rows", "last_recorded_at"), "batch_id").alias("t"))
-    return latest.select(*KEY, "t.total_hours", "t.n_rows", "t.last_recorded_at")
+        F.struct("total_hours", "n_rows", "last_recorded_at"), "batch_id").alias("t"),
+        F.max("batch_id").alias("batch_id"))
+    return latest.select(*KEY, "t.*", "batch_id")
+
+
+def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals table: the latest total per key."""
+    return _latest(spark, out_dir).drop("batch_id")
 
 
 def hours_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

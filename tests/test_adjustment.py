@@ -151,3 +151,17 @@ def test_validation_skips_employees_without_department(spark):
         assert all(r.department_id == 10 for r in rows)
         assert A.gate(A.validate_caps(changes, audit, scope=scope), audit).first().verdict == "ACEPTADO"
     assert len(A.validate_caps(changes, audit).collect()) == 5
+
+
+def test_changes_are_counted_while_written(spark, sf0001, scratch):
+    applied = A.write_changes(A.change_set(A.read_hr(spark, sf0001)), f"{scratch}/changes")
+    assert applied.n_changed == applied.changes.filter("changed").count() > 0
+
+
+def test_a_policy_must_match_exactly_once(spark, sf0001, scratch):
+    policies = spark.read.parquet(f"{sf0001}/adjust_policies.parquet")
+    policies.union(policies.filter("variant_id = 2")).write.parquet(f"{scratch}/adjust_policies.parquet")
+    assert A.policy_job(spark, scratch, 3).count() == 1
+    for variant, found in ((2, 2), (99, 0)):
+        with pytest.raises(ValueError, match=f"found {found}"):
+            A.policy_job(spark, scratch, variant)

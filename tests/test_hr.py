@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from salaria.functions.numbers import seeded_unit
-from salaria.plans.hr import SEED, generate_employees, random_pick
-from salaria.sources.tables import read_table
+from salaria.plans.hr import SEED, append_generated, generate_employees, generate_job, random_pick
+from salaria.sources.batches import append_batch, committed_batches, read_batches
+from salaria.sources.tables import EMPLOYEES, read_table
 
 
 def test_generate_employees_has_valid_references(spark, sf0001):
@@ -54,3 +55,28 @@ def test_random_pick_matches_brute_force(spark):
             want[r["department_id"]] = (r["u"], r["employee_id"])
     assert picked == {d: k for d, (_, k) in want.items()}
     assert picked == {r["department_id"]: r["employee_id"] for r in random_pick(emp).collect()}
+
+
+def test_generated_employees_are_appended_once(spark, sf0001, scratch):
+    employees, departments = (read_table(spark, sf0001, t) for t in ("employees", "departments"))
+    table, before = f"{scratch}/employees", employees.count()
+    assert append_batch(employees, table, "stored") and not append_batch(employees, table, "stored")
+    first = append_generated(spark, table, departments, "june", n=40)
+    again = append_generated(spark, table, departments, "june", n=40)
+    assert sorted(first.collect()) == sorted(again.collect()) and first.count() == 40
+    more = append_generated(spark, table, departments, "july", n=10)
+    ids = read_batches(spark, table, EMPLOYEES).select("employee_id")
+    assert ids.count() == ids.distinct().count() == before + 50
+    assert more.agg(F.min("employee_id")).first()[0] == first.agg(F.max("employee_id")).first()[0] + 1
+    assert generate_job(spark, sf0001).count() == 5000
+
+
+def test_a_stopped_append_is_not_seen(spark, scratch):
+    table, rows = f"{scratch}/table", spark.range(10)
+    broken = rows.select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    try:
+        append_batch(broken.repartition(5), table, "a")
+    except Exception as error:
+        assert "stop" in str(error)
+    assert committed_batches(spark, table) == {} and read_batches(spark, table, "id long").count() == 0
+    assert append_batch(rows, table, "a") and read_batches(spark, table, "id long").count() == 10

@@ -45,3 +45,8 @@ def test_market_filter_pushed_to_scan(spark, sf0001):
 def test_path_match_pushed_to_scan(spark, sf0001):
     plan = _formatted(documents.match_path_job(spark, sf0001))
     assert "EqualTo(property_type,House)" in plan and "EqualTo(address.country,Colombia)" in plan
+
+
+def test_decisions_do_not_rank_and_site_bonus_reads_no_hours(spark, sf0001):
+    assert "rangepartitioning" not in _plan(adjustment.decide_job(spark, sf0001))
+    assert "work_hours" not in _formatted(payroll.site_bonus_job(spark, sf0001))

@@ -1,6 +1,7 @@
 """The time-clock stream totals every row once, including late ones, across restarts."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -41,3 +42,16 @@ def test_stream_matches_batch(spark, sf0001, scratch):
         F.sum("cantidad_horas").cast("decimal(17,2)").alias("total_hours"),
         F.count(F.lit(1)).alias("n_rows"), F.max("registrado_en").alias("last_recorded_at"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_snapshots_keep_reads_short(spark, scratch):
+    source, out, t = f"{scratch}/feed", f"{scratch}/out", dt.datetime(2026, 5, 3)
+    for k in range(7):
+        _batch(spark, [(k % 2, "2026-Q1-MAY", "NORMAL", D(k), t)], source)
+        start_hours_stream(spark, source, out, snapshot_every=3).awaitTermination()
+    totals = current_totals(spark, out)
+    assert sorted((r.id_empleado, r.total_hours, r.n_rows) for r in totals.collect()) == [
+        (0, D("12.00"), 4), (1, D("9.00"), 3)]
+    # Folders of batches before the snapshot are left out by name.
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*\(batch_id#\d+L > 5\)", plan)
