@@ -1,7 +1,8 @@
 """Conversations as training text, with a mask for the loss and a way back.
 
-Each turn is a list of typed parts.  Text stays text; images, audio and documents
-become numbered placeholders, their references and token counts recorded in order.
+Each turn is a list of typed parts.  Text stays text; images, audio, documents and parts
+of any other type become placeholders, their references and token counts recorded in the
+same order.
 Turns are then marked::
 
     <|im_start|>role
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 START, END, BREAK = "<|im_start|>", "<|im_end|>\n", "<|br|>"
 PARTS = "array<struct<type:string,text:string,ref:string,tokens:long>>"
 ATTACHMENTS = ("image", "audio", "document")
+OTHER = "other"
 
 
 def escape(text: Column) -> Column:
@@ -36,17 +38,35 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("long").alias("tokens"))).cast(PARTS)
 
 
+def _kind(part: Column) -> Column:
+    """text, image, audio, document, or other; a type's own name is never written out."""
+    known = part["type"].isin("text", *ATTACHMENTS)
+    return F.when(known, part["type"]).otherwise(OTHER)
+
+
 def flatten_parts(parts: Column) -> Column:
-    """Parts in order as one text: text escaped, attachments as ``<|type|>``; others are left out."""
-    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.when(
-        p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).when(
-        p["type"].isin(*ATTACHMENTS), F.concat(F.lit("<|"), p["type"], F.lit("|>")))), ""), F.lit(""))
+    """Parts in order as one text: text escaped, everything else as ``<|type|>`` or ``<|other|>``.
+
+    Neighbouring texts are joined before they are escaped, so no mark can be put together
+    from pieces that are harmless each.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(seen: Column, part: Column) -> Column:
+        is_text = _kind(part) == "text"
+        text = F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(seen["done"], escape(seen["open"]), F.lit("<|"), _kind(part), F.lit("|>"))
+        return F.struct(F.when(is_text, seen["done"]).otherwise(closed).alias("done"),
+                        F.when(is_text, text).otherwise("").alias("open"))
+
+    return F.coalesce(F.aggregate(parts, start, add, lambda seen: F.concat(
+        seen["done"], escape(seen["open"]))), F.lit(""))
 
 
 def attachments(parts: Column) -> Column:
-    """Type, reference and token count of each attachment, in the order of the placeholders."""
+    """Type, reference and token count of each part but text, in the order of the placeholders."""
     return F.coalesce(F.transform(
-        F.filter(parts, lambda p: p["type"].isin(*ATTACHMENTS)),
+        F.filter(parts, lambda p: _kind(p) != "text"),
         lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                            F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))), F.array())
 
