@@ -26,10 +26,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salaria.llm.corpus import read_corpus
@@ -118,7 +117,7 @@ class Pieces:
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
         known = self.bytes_of
-        spelled = b"".join([known[i] for i in ids.tolist()])
+        spelled = b"".join(map(known.__getitem__, ids.tolist()))
         return spelled.decode("utf-8", "replace").removeprefix(" ")
 
 
@@ -401,7 +400,7 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _segment(model_path: str, samples: int, seed: int):
+def _segment(model_path: str, samples: int, seed: int, spell: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The lattice lives as long as the task, not as long as the worker.
         sampler = Sampler(_pieces(model_path))
@@ -413,53 +412,43 @@ def _segment(model_path: str, samples: int, seed: int):
                          for key in part.column(0).to_pylist()]
                 drawn = sampler.sample(sampler.prepare(texts), samples, seeds)
                 paths = [path for own in drawn for path in own]
+                ids = [sampler.ids(edges) for edges, _, _ in paths]
                 values = pa.StructArray.from_arrays(
-                    [pa.array([sampler.ids(edges).tobytes() for edges, _, _ in paths], pa.binary()),
+                    [pa.array([i.tobytes() for i in ids], pa.binary()),
                      pa.array([log for _, log, _ in paths], pa.float64()),
                      pa.array([inclusion for _, _, inclusion in paths], pa.float64())],
                     ["ids", "log_probability", "log_inclusion"])
-                ends = pa.array(np.cumsum([0, *map(len, drawn)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(ends, values)],
-                    ["doc_id", "segmentations"])
+                ends = np.cumsum([0, *map(len, drawn)])
+                columns = {"doc_id": part.column(0),
+                           "segmentations": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
+                if spell:
+                    decode = sampler.lattice.pieces.decode
+                    columns["text"] = pa.array([decode(ids[best]) for best in ends[:-1]], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
 def sampled_segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, seed: int = 0,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                          id_col: str = "doc_id", text_col: str = "text", spell: bool = False) -> DataFrame:
     """``doc_id`` and up to ``samples`` distinct segmentations of each whole text, best first.
 
     ``ids`` are little-endian unsigned 32-bit integers.  The draw depends only on ``seed``,
     the row's id and the text, so a repeated task repeats it.  A null or empty text has
     one segmentation without pieces.  Ids may repeat or be null; every row comes back.
+    With ``spell`` there is also ``text``, decoded again from the best segmentation's ids.
     """
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
-                       ).mapInArrow(_segment(model_path, samples, seed),
-                                    f"doc_id long, segmentations {SAMPLE_TYPE}")
-
-
-def decoded(ids: Column, model_path: str) -> Column:
-    """Texts spelled by id arrays; null stays null."""
-    def run(arrays: pd.Series) -> pd.Series:
-        pieces = _pieces(model_path)
-        return pd.Series([None if a is None else pieces.decode(np.frombuffer(a, "<u4"))
-                          for a in arrays], dtype=object)
-    run.__annotations__ = {"arrays": pd.Series, "return": pd.Series}
-    return F.pandas_udf(run, "string")(ids)
-
-
-def segment_documents(docs: DataFrame, model_path: str, samples: int = SAMPLES) -> DataFrame:
-    """``doc_id``, ``segmentations`` and ``text``, the best segmentation decoded again."""
-    drawn = sampled_segmentations(docs, model_path, samples)
-    return drawn.withColumn("text", decoded(F.col("segmentations")[0]["ids"], model_path))
+                       ).mapInArrow(_segment(model_path, samples, seed, spell),
+                                    f"doc_id long, segmentations {SAMPLE_TYPE}" + ", text string" * spell)
 
 
 def segmentation_job(spark: SparkSession, data_dir: str,
                      model_path: str | None = None) -> DataFrame:
-    """Sampled segmentations of every document: sizes, checksums, scores, and the text they spell."""
+    """Sampled segmentations of every document: piece ids, sizes, scores, and the text they spell."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    drawn = segment_documents(read_corpus(spark, data_dir), path)
+    drawn = sampled_segmentations(read_corpus(spark, data_dir), path, spell=True)
     each = F.transform("segmentations", lambda s: F.struct(
+        s["ids"].alias("ids"),
         (F.length(s["ids"]) / 4).cast("long").alias("n_pieces"), F.crc32(s["ids"]).alias("ids_crc32"),
         s["log_probability"].alias("log_probability"), s["log_inclusion"].alias("log_inclusion")))
     return drawn.select("doc_id", each.alias("segmentations"),
