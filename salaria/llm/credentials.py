@@ -12,7 +12,8 @@ import math
 import random
 import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salaria.llm.automata import FormatAutomaton
 from salaria.llm.corpus import read_corpus
+from salaria.llm.memory import release_memory
 from salaria.llm.spans import SPAN_TYPE, count_of, written
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -53,6 +55,8 @@ KNOWN_FORMATS = {
 EXAMPLES_PER_FORMAT = 300
 #: Documents searched for labelled examples, chosen by a hash of their id.
 EXAMPLE_DOCS = 20_000
+#: Ordinary words taken from each of them.
+WORDS_PER_DOC = 20
 #: Log-likelihood a character by which a format must beat ordinary text.
 LEAST_ADVANTAGE = 1.5
 #: The same for the whole string, so that a short one must be all the more unlike text.
@@ -108,28 +112,43 @@ class CredentialScanner:
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         return [dict(zip(("kind", "start", "end", "score"), s, strict=True)) for s in found]
 
+    def mask(self, text: str | None) -> str | None:
+        """The text with every credential replaced by its kind; null stays null."""
+        parts, at = [], 0
+        for span in self.scan(text):
+            if span["start"] >= at:
+                parts += [text[at:span["start"]], f"<{span['kind']}>"]
+            at = max(at, span["end"])
+        return "".join([*parts, text[at:]]) if parts else text
+
+    def forget(self) -> None:
+        """Drop the strings judged so far."""
+        self._known.clear()
+
     def _score(self, value: str) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, 4 * self.advantage(value)))))
 
 
 def _examples(texts: pd.Series) -> pd.DataFrame:
-    """Labelled credentials and some ordinary words of each text."""
+    """Labelled credentials and some ordinary words of each text, drawn by hash from all of it."""
+    def some_words(text: str) -> list[str]:
+        return sorted(set(_PLAIN.findall(text)), key=lambda w: (zlib.crc32(w.encode()), w))[:WORDS_PER_DOC]
     return pd.DataFrame({
         "found": [[f"{kind} {value}" for kind, _, _, value in _base_spans(t or "")] for t in texts],
-        "words": [_PLAIN.findall((t or "")[:2000])[:20] for t in texts]})
+        "words": [some_words(t or "") for t in texts]})
 
 
 def learn_formats(docs: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> CredentialScanner:
     """Learn from credentials whose kind is known: by pattern in the corpus, or by public format.
 
-    At most about ``EXAMPLE_DOCS`` documents are searched and ``EXAMPLES_PER_FORMAT``
-    examples kept of each kind.
+    At most about ``EXAMPLE_DOCS`` documents are searched, whole, and ``EXAMPLES_PER_FORMAT``
+    examples kept of each kind, with ``WORDS_PER_DOC`` ordinary words of each document.
     """
     every = max(1, docs.count() // EXAMPLE_DOCS)
     sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).limit(2 * EXAMPLE_DOCS)
     read = sample.select(F.pandas_udf(_examples, "found array<string>, words array<string>")(
-        F.col(text_col)).alias("e"))
+        F.col(text_col)).alias("e")).checkpoint()
 
     def some(values: Column, limit: int) -> list[str]:
         rows = read.select(F.explode(values).alias("v")).distinct()
@@ -153,28 +172,25 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id",
     return CredentialScanner(examples, words + names)
 
 
+def _per_text(scanner: CredentialScanner, give: Callable[[str | None], object],
+              kind: str) -> Callable[[Column], Column]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([give(t) for t in texts], dtype=object)
+        scanner.forget()
+        release_memory()
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(run, kind)
+
+
 def credential_spans(scanner: CredentialScanner, text: Column) -> Column:
     """All credentials of each whole text as an array of spans."""
-    def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([scanner.scan(t) for t in texts], dtype=object)
-    scan.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(scan, SPAN_TYPE)(text)
-
-
-def mask_spans(text: Column, spans: Column) -> Column:
-    """Texts with every span replaced by ``<kind>``; of overlapping spans the first counts."""
-    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for own, marks in zip(texts, found, strict=True):
-            parts, at = [], 0
-            for s in marks if own else []:
-                if s["start"] >= at:
-                    parts += [own[at:s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
-            out.append("".join(parts) + own[at:] if own else own)
-        return pd.Series(out, dtype=object)
-    mask.__annotations__ = {"texts": pd.Series, "found": pd.Series, "return": pd.Series}
-    return F.pandas_udf(mask, "string")(text, spans)
+    return _per_text(scanner, scanner.scan, SPAN_TYPE)(text)
+
+
+def masked_text(scanner: CredentialScanner, text: Column) -> Column:
+    """Whole texts with every credential replaced by ``<kind>``; of overlapping ones the first counts."""
+    return _per_text(scanner, scanner.mask, "string")(text)
 
 
 def credential_job(spark: SparkSession, data_dir: str) -> DataFrame:

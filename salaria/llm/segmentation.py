@@ -18,8 +18,6 @@ draws the same.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import heapq
 import math
 import os
@@ -34,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salaria.llm.corpus import read_corpus
+from salaria.llm.memory import release_memory
 
 SAMPLES = 2
 BLANK = "▁"
@@ -402,20 +401,11 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _release_memory() -> None:
-    """Return freed memory to the system: an idle worker stays beside the stages that follow."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
-    if trim:
-        trim(0)
-
-
 def _segment(model_path: str, samples: int, seed: int, spell: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The lattice lives as long as the task, not as long as the worker.
         yield from segment(batches, Sampler(_pieces(model_path)))
-        _release_memory()
+        release_memory()
 
     def segment(batches: Iterator[pa.RecordBatch], sampler: Sampler) -> Iterator[pa.RecordBatch]:
         for batch in batches:
