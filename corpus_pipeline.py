@@ -46,9 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, each credential replaced by its kind."""
     scanner = credentials.learn_formats(docs)
-    found = docs.withColumn("__spans", credentials.credential_spans(scanner, F.col("text")))
-    masked = found.withColumn("text", F.when(F.size("__spans") > 0, credentials.mask_spans(
-        F.col("text"), F.col("__spans"))).otherwise(F.col("text")))
+    masked = docs.withColumn("text", credentials.masked_text(scanner, F.col("text")))
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
