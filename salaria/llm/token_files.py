@@ -21,13 +21,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,29 +45,32 @@ BLOCK_IDS = 4_000_000
 DICTIONARY_BYTES = 64 * 1024
 #: The dictionary is trained on about this many documents, spread over the corpus.
 DICTIONARY_DOCS = 1000
+SAMPLE_BYTES = 16 * 1024
 LEVEL = 3
 CACHED_WORDS = 1_000_000
+#: Texts are encoded together up to about this many characters.
+ENCODED_CHARS = 4_000_000
 
 _BLOCKS = ("shard int, block long, block_start long, doc_ids array<long>, lengths array<long>, "
            "offsets array<long>, frames binary, dictionary_sha256 string, id_bytes int")
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """An ASCII letter run without case and final mark; any other word as it is.
-
-    Case matters in special strings, and other letters may normalise to a letter and a
-    mark that joins the final one.
-    """
-    stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-    return (stem.lower(), mark) if stem.isascii() and stem.isalpha() else (word, "")
+#: Words of ASCII characters and Latin-1 letters, and what the tokenizer takes as one
+#: word in them once they are in lower case.
+_PLAIN = re.compile("[\x00-\x7f\u00c0-\u00ff]*")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]"
+                     "|[^\x20\x09-\x0da-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+_PROBE = ("Ab", "they'll", "x-12,", "<|endoftext|>", "\u00e9t\u00e9.", "(3.5%)", "'S", "end.")
 
 
 class WordCachingEncoder:
-    """Ids of whole texts for lower-casing tokenizers that drop white space and never join words.
+    """Ids of whole texts, encoding each distinct word once.
 
-    Such a tokenizer gives the ids of a text as those of its space-separated words
-    in turn.  The library encodes each new word; words seen before come from a cache
-    that is emptied when full.
+    Tokenizers that lower-case, drop white space and never join words give a text the
+    ids of its space-separated words in turn.  Ids of words seen before come from a
+    cache that is emptied when full; a new word in Latin letters is put together from its letter
+    runs, digits and marks, and only those not seen before go to the library.
+    A tokenizer that works otherwise encodes whole texts.
     """
 
     def __init__(self, path: str):
@@ -75,27 +81,62 @@ class WordCachingEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = list(set().union(*split) - self.known.keys())
-        # An ASCII letter run keeps its ids in any case and when a full stop or comma follows.
-        stems = {w: _stem(w) for w in new}
-        fresh = list({stem for stem, _ in stems.values()} - self.known.keys() | {".", ","})
+        self._learn(list(_PROBE))
+        self.by_word = (self._library(["  ".join(_PROBE) + "\n"])
+                        == [b"".join(self.known[w] for w in _PROBE)])
+
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, word: str) -> list[str]:
+        if not _PLAIN.fullmatch(word) or self.special.search(word):
+            return [word]
+        return _PIECES.findall(word.lower())
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to the cache."""
+        pieces = [self._pieces(w) for w in words]
+        fresh = [p for p in set(chain.from_iterable(pieces)) if p not in self.known]
         for start in range(0, len(fresh), 10_000):
             part = fresh[start:start + 10_000]
-            self.known.update(
-                (word, np.array(e.ids, self.dtype).tobytes()) for word, e in
-                zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False),
-                    strict=True))
-        self.known.update((w, self.known[stem] + self.known[mark])
-                          for w, (stem, mark) in stems.items() if w != stem)
+            self.known.update(zip(part, self._library(part), strict=True))
         known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), self.dtype) for words in split]
+        known.update((w, b"".join([known[p] for p in own]))
+                     for w, own in zip(words, pieces, strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        start = size = 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= ENCODED_CHARS or i == len(texts):
+                if self.by_word:
+                    yield from self._encode_together(texts[start:i])
+                else:
+                    yield from (np.frombuffer(ids, self.dtype)
+                                for ids in self._library(texts[start:i]))
+                start, size = i, 0
+
+    def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(
+            pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {"": b""}, [w for w in words if w]
+        self._learn(new)
+        ids = [self.known[w] for w in words]
+        table = np.frombuffer(b"".join(ids), self.dtype)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        # The ids of word k of the texts are table[first[k]:first[k] + n[k]].
+        n, first = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        flat = table[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])]
+        return np.split(flat, ends[split.offsets.to_numpy()[1:-1]])
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +153,10 @@ def _id_arrays(path: str):
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> bytes:
-    """A dictionary from about ``DICTIONARY_DOCS`` documents; empty if there is too little to learn."""
+    """A dictionary from about ``DICTIONARY_DOCS`` documents; empty if there is too little to learn.
+
+    Of a long document it sees ``SAMPLE_BYTES`` of ids, from a place given by its id.
+    """
     every = max(1, docs.count() // DICTIONARY_DOCS)
     sample = (docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).limit(2 * DICTIONARY_DOCS)
               .select(F.substring(_id_arrays(tokenizer_path)(F.col(text_col)), 1, 16_384)
@@ -134,35 +178,33 @@ def _pack(tokenizer_path: str, dictionary: bytes, end_id: int | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = _encoder(tokenizer_path), _compressor(dictionary)
-        shard, block, before = TaskContext.get().partitionId(), 0, 0
+        shard, block, before, held = TaskContext.get().partitionId(), 0, 0, 0
         end = np.array([] if end_id is None else [end_id], encoder.dtype)
         ids: list[int | None] = []
         lengths: list[int] = []
         frames: list[bytes] = []
 
         def flush() -> pa.RecordBatch:
-            nonlocal block, before
+            nonlocal block, before, held
             row = {"shard": shard, "block": block, "block_start": before, "doc_ids": ids[:],
                    "lengths": lengths[:], "frames": b"".join(frames),
                    "offsets": np.cumsum([0, *map(len, frames)]).tolist(),
                    "dictionary_sha256": digest, "id_bytes": encoder.dtype.itemsize}
-            block, before = block + 1, before + sum(lengths)
+            block, before, held = block + 1, before + held, 0
             for part in (ids, lengths, frames):
                 part.clear()
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_ARROW)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_DOCS):
-                part = batch.slice(start, BLOCK_DOCS)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, own in zip(part.column(0).to_pylist(), encoder.encode(texts),
-                                    strict=True):
-                    own = np.concatenate([own, end])
-                    ids.append(doc)
-                    lengths.append(len(own))
-                    frames.append(compressor.compress(own.tobytes()))
-                    if len(ids) >= BLOCK_DOCS or sum(lengths[-8:]) >= BLOCK_IDS:
-                        yield flush()
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for doc, own in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                own = np.concatenate([own, end])
+                ids.append(doc)
+                lengths.append(len(own))
+                held += len(own)
+                frames.append(compressor.compress(own.tobytes()))
+                if len(ids) >= BLOCK_DOCS or held >= BLOCK_IDS:
+                    yield flush()
         if ids:
             yield flush()
     return run
