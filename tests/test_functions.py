@@ -83,3 +83,22 @@ def test_trapezoid_against_python(spark):
         f = [(lo + k * h) ** 2 + (lo + k * h) ** 4 + 3 for k in range(101)]
         want = round(h * (f[0] / 2 + sum(f[1:-1]) + f[-1] / 2), 6)
         assert got[i] == pytest.approx(want, rel=1e-9, abs=1e-6)
+
+
+def test_long_integrals_are_cut_into_pieces(spark, monkeypatch):
+    from salaria.functions import numeric
+
+    intervals = spark.createDataFrame([(1, 0.0, 3.0), (2, 1.0, 1.0), (3, -2.0, 0.5)], "id int, lo double, hi double")
+    whole = {r.id: r.value for r in numeric.integrate_trapezoid(intervals, n=1000).collect()}
+    for size in (1, 7, 500, 1000, 1001):
+        monkeypatch.setattr(numeric, "POINTS_PER_PIECE", size)
+        cut = {r.id: r.value for r in numeric.integrate_trapezoid(intervals, n=1000).collect()}
+        assert cut == pytest.approx(whole, rel=1e-9)
+
+
+def test_one_long_integral(spark):
+    from salaria.functions import numeric
+
+    one = spark.createDataFrame([(1, 0.0, 1.0)], "id int, lo double, hi double")
+    # The integral of x^2 + x^4 + 3 from 0 to 1.
+    assert numeric.integrate_trapezoid(one, n=50_000_000).first().value == pytest.approx(1 / 3 + 1 / 5 + 3, abs=1e-6)
