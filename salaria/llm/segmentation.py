@@ -266,10 +266,11 @@ class Sampler:
         split = [_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.lattice.first) > MOST_STATES:
             self.lattice.clear()
-        new = set().union(*split) - self.lattice.known.keys()
-        if new:
-            self.lattice.add(list(new))
         known = self.lattice.known
+        # Subtracting the known states' keys would walk through all of them for every group.
+        new = [w for w in set().union(*split) if w not in known]
+        if new:
+            self.lattice.add(new)
         return [np.array([known[w] for w in words], np.int64) for words in split]
 
     def _walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
