@@ -65,29 +65,34 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     return out.drop(_PART, _LOCAL, _BEFORE, _FIRST, *[f"_pk_{c}" for c in [_PART, *group_cols]])
 
 
-def store_with_places(df: DataFrame, path: str, counted: Column) -> DataFrame:
+def store_with_places(df: DataFrame, path: str, counted: Column, by: Sequence[str] = (),
+                      order: Sequence[str] = ()) -> DataFrame:
     """Write a table with the ``place`` of each row and read it back, for ``number_stored``.
 
     A place names the partition that wrote the row and its position there; ``counted``
-    rows come first in each partition.
+    rows come first in each partition, sorted by ``order``.  With ``by`` the table gets a folder
+    for each value of these columns, and counted rows come first in each of them.
     """
-    (df.sortWithinPartitions(F.coalesce(counted, F.lit(False)).desc())
-     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
-    return df.sparkSession.read.parquet(path)
+    placed = (df.sortWithinPartitions(*by, F.coalesce(counted, F.lit(False)).desc(), *order)
+              .withColumn("place", F.monotonically_increasing_id()))
+    placed.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def number_stored(rows: DataFrame, start: int, name: str) -> DataFrame:
-    """Replace ``place`` by dense ids from ``start`` on, in no stated order.
+    """Replace ``place`` by dense ids from ``start`` on, in the order of the places.
 
-    ``rows`` are the counted rows of a table written by ``store_with_places``.  Only the row
-    counts of the partitions are added up, so nothing is sorted or sent around.
+    ``rows`` are the counted rows of a table written by ``store_with_places``, or of one of its
+    folders.  Only the row counts of the partitions are added up, so nothing is sorted or
+    sent around.
     """
-    part, size = F.shiftright("place", 33), F.lit(1 << 33)
-    counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_count"))
+    part = F.shiftright("place", 33)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_count"), F.min("place").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    offsets = counts.select("_part", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"))
-    return (rows.withColumn("_part", part).join(offsets, "_part")
-            .withColumn(name, F.col("_offset") + F.col("place") % size + start).drop("_part", "_offset", "place"))
+    offsets = counts.select("_part", (F.coalesce(F.sum("_count").over(earlier), F.lit(0)) - F.col("_first"))
+                            .alias("_offset"))
+    return (rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("place") + start).drop("_part", "_offset", "place"))
 
 
 def dense_rank_within(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -4,6 +4,7 @@ All people, amounts and codes below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 from decimal import Decimal as D
 
 import pytest
@@ -173,6 +174,14 @@ def test_backfill_settles_each_period_once(spark, pay, scratch):
     assert again.count() == len(keys)
 
 
+def test_backfill_numbers_periods_in_calendar_order_and_employees_by_id(spark, pay, scratch):
+    rows = P.backfill(spark, pay, f"{scratch}/ledger", f"{scratch}/log", f"{scratch}/work").collect()
+    ordered = sorted(rows, key=lambda r: (P.period_sort_key(r.id_quincena), r.id_empleado))
+    assert [r.id_liquidacion for r in ordered] == list(range(1, len(rows) + 1))
+    computed = list(glob.glob(f"{scratch}/work/staged-*/id_quincena=*"))
+    assert len(computed) == 2, "pay is staged once, with a folder for each period"
+
+
 def test_period_costs_agree_with_single_period(spark, sf001):
     pay = P.read_pay(spark, sf001)
     costs = {r.id_quincena: r for r in P.period_costs(pay).collect()}
