@@ -11,8 +11,9 @@ end, splits off the branches passed on the way, each bounded by its parent's val
 goes on with the best of those.  This is A* search with an exact heuristic.
 
 Pieces hold blanks only at their start and never mix Latin letters with anything else, so
-a text's lattice is a chain of lattices of its words.  Each distinct ending of a word is laid out once.  Draws come from a hash of the row's key, the
-word's place and the step, so many texts can be walked at a time and a repeated task
+a text's lattice is a chain of lattices of its words.  Each distinct word is laid out once,
+and words laid out together share their endings.  Draws come from a hash of the row's key,
+the word's place and the step, so many texts can be walked at a time and a repeated task
 draws the same.
 """
 
@@ -22,6 +23,7 @@ import heapq
 import math
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,11 +50,14 @@ _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 #: Endings up to this length are shared between words.
 SHARED_CHARS = 48
-#: A run of Latin letters or of other characters; no piece mixes the two.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_RUN = f"(?:[{_LATIN}]+|[^{_LATIN}{BLANK}\n]+)"
-_WORD = re.compile(rf"{BLANK}*{_RUN}|{BLANK}+|\n")
-_PIECE = re.compile(rf"{BLANK}*{_RUN}?")
+#: Blanks, then a run of Latin letters or of other characters; no piece mixes the two.
+_PIECE = re.compile(rf"{BLANK}*(?:[{_LATIN}]+|[^{_LATIN}{BLANK}\n]+)?")
+#: The kind of every character: blank, line end, Latin letter or other (0).
+_IS_BLANK, _IS_LINE_END, _IS_LATIN = 1, 2, 3
+_KINDS = np.zeros(sys.maxunicode + 1, np.int8)
+_KINDS[[ord(c) for c in re.findall(f"[{_LATIN}]", "".join(map(chr, range(0x250))))]] = _IS_LATIN
+_KINDS[ord(BLANK)], _KINDS[ord("\n")] = _IS_BLANK, _IS_LINE_END
 
 SAMPLE_TYPE = "array<struct<ids:binary,log_probability:double,log_inclusion:double>>"
 
@@ -61,6 +66,25 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
 
 
+def _words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, in UTF-32, and where each text's words start and the last end.
+
+    A word is a run of Latin letters or of other characters with the blanks before it,
+    blanks that no run follows, or a line end.
+    """
+    joined = "".join([BLANK + t for t in texts if t]).replace(" ", BLANK)
+    spelled = joined.encode("utf-32-le", "surrogatepass")
+    kinds = _KINDS[np.frombuffer(spelled, "<u4")]
+    cuts = np.cumsum([0, *[len(t) + 1 if t else 0 for t in texts]])
+    begins = np.ones(len(kinds) + 1, bool)
+    begins[1:-1] = ((kinds[1:] != kinds[:-1]) & (kinds[:-1] != _IS_BLANK)) | (kinds[1:] == _IS_LINE_END)
+    begins[cuts] = True
+    places = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
+                                  [None, pa.py_buffer(places * 4), pa.py_buffer(spelled)])
+    return words, np.searchsorted(places, cuts)
+
+
 def _extended(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
     """Hashes of strings with one more character."""
     hashes = (hashes ^ (chars + np.uint64(1))) * _STEP
@@ -134,38 +158,38 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {"": 0}
+        self.known: dict[bytes, int] = {}
         self.spelled: list[str] = []
         self.first = np.zeros(2, np.int64)
         self.upto = np.empty(0, np.int64)
         self.target, self.piece = np.empty(0, np.int32), np.empty(0, np.int32)
         self.logs, self.mass = np.empty(0), np.zeros(1)
 
-    def _number(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """States of all places in the words, each word's end included, and which are new."""
-        known, count = self.known, len(self.mass)
-        states, new = [], []
-        for word in words:
-            size = len(word)
-            shared = max(1, size - SHARED_CHARS)
-            rests = [word, *[None] * (shared - 1), *[word[i:] for i in range(shared, size)]]
-            for rest in rests:
-                state = known.get(rest)
-                if state is None:
-                    state = count
-                    if rest is not None:
-                        known[rest] = count
-                    new.append(len(states))
-                    count += 1
-                states.append(state)
-            states.append(0)
-        return np.array(states, np.int64), np.array(new, np.int64)
-
-    def add(self, words: list[str]) -> None:
-        """Lay out new words, all at once."""
-        states, places = self._number(words)
-        chars = _code_points("\0".join(words) + "\0")
-        ends = np.flatnonzero(states == 0)
+    def _number(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """States of all places in words that end at ``ends``, and one place of each new state."""
+        count = len(self.mass)
+        states, new = np.zeros(len(chars), np.int64), []
+        sizes = np.diff(ends, prepend=-1) - 1
+        # Two rests are equal if their first characters and what follows are.
+        for size in range(1, min(SHARED_CHARS, int(sizes.max())) + 1):
+            places = ends[sizes >= size] - size
+            rests = states[places + 1] << 21 | chars[places].astype(np.int64)
+            order = np.argsort(rests)
+            fresh = np.diff(rests[order], prepend=-1) != 0
+            states[places[order]] = count - 1 + np.cumsum(fresh)
+            new.append(places[order[fresh]])
+            count += len(new[-1])
+        long = np.flatnonzero(np.repeat(ends, sizes + 1) - np.arange(len(chars)) > SHARED_CHARS)
+        states[long] = count + np.arange(len(long))
+        return states, np.concatenate([*new, long])
+
+    def add(self, words: list[bytes]) -> None:
+        """Lay out new words, given in UTF-32, all at once."""
+        end = bytes(4)
+        chars = np.frombuffer(end.join(words) + end, "<u4").astype(np.uint64)
+        ends = np.cumsum([len(w) // 4 + 1 for w in words]) - 1
+        states, places = self._number(chars, ends)
+        self.known.update(zip(words, states[np.append(0, ends[:-1] + 1)].tolist(), strict=True))
         rest = ends[np.searchsorted(ends, places)] - places
         new = np.arange(len(places))
         sources, lengths, weights, pieces = [], [], [], []
@@ -263,15 +287,17 @@ class Sampler:
 
     def prepare(self, texts: list[str]) -> list[np.ndarray]:
         """The states before each word of each text."""
-        split = [_WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.lattice.first) > MOST_STATES:
             self.lattice.clear()
+        words, cuts = _words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = self.lattice.known
-        # Subtracting the known states' keys would walk through all of them for every group.
-        new = [w for w in set().union(*split) if w not in known]
+        new = [w for w in distinct if w not in known]
         if new:
             self.lattice.add(new)
-        return [np.array([known[w] for w in words], np.int64) for words in split]
+        states = np.array([known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        return [states[begin:end] for begin, end in zip(cuts, cuts[1:], strict=False)]
 
     def _walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random edges from each state to its word's end, in order, and whose they are."""
